@@ -81,3 +81,20 @@ def matched_delays(imps: DataFrame, clicks: DataFrame, dims: list[str] | None =
     return (i.join(c, F.col("impression_id") == F.col("_cimp"))
             .select(*dims, "click_id", "impression_id", "imp_ms", "click_ms",
                     (F.col("click_ms") - F.col("imp_ms")).alias("delay_ms")))
+
+
+# Reference SQL (DuckDB) for the row-level joins.
+ATTRIBUTE_CLICKS_SQL = """
+SELECT i.impression_id, i.user_id, i.campaign_id, i.device_type,
+       make_timestamptz(i.event_timestamp * 1000) AS impression_time,
+       c.click_id, make_timestamptz(c.event_timestamp * 1000) AS click_time
+FROM ad_impressions i LEFT JOIN ad_clicks c ON c.impression_id = i.impression_id
+"""
+
+ATTRIBUTE_CLICKS_STREAM_SQL = """
+SELECT i.impression_id, i.user_id, i.campaign_id, i.device_type,
+       make_timestamptz(i.event_timestamp * 1000) AS impression_time,
+       c.click_id, make_timestamptz(c.event_timestamp * 1000) AS click_time
+FROM ad_impressions i LEFT JOIN ad_clicks c ON c.impression_id = i.impression_id
+  AND c.event_timestamp - i.event_timestamp BETWEEN 0 AND 10000
+"""

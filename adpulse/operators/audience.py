@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from adpulse.functions import DAY_MS, MINUTE_MS, epoch_ms_to_ntz, floor_ms, guarded_ratio, utc_day
 from adpulse.operators.attribution import click_pairs
-from adpulse.operators.metrics import attributed_counts, with_ctr
+from adpulse.operators.metrics import CTR_BY_CAMPAIGN_DAILY_SQL, attributed_counts, with_ctr
 
 # Relative standard deviation of the HyperLogLog++ sketches; far inside the
 # 5 % error the approximate reports promise.
@@ -149,3 +149,14 @@ SELECT counts.campaign_id, counts.day, impressions, clicks, coalesce(spend, 0.0)
        CASE WHEN clicks = 0 THEN NULL ELSE coalesce(spend, 0.0) / clicks END AS cost_per_click
 FROM counts LEFT JOIN spend ON counts.campaign_id IS NOT DISTINCT FROM spend.campaign_id AND counts.day = spend.day
 """
+
+TOP_CAMPAIGNS_BY_CLICKS_DAILY_SQL = """
+WITH d AS ({daily})
+SELECT * FROM (
+  SELECT CAST(window_start AS DATE) AS day,
+         CAST(row_number() OVER (PARTITION BY window_start ORDER BY clicks DESC, impressions DESC,
+                                 campaign_id ASC) AS INTEGER) AS rank,
+         campaign_id, impressions, clicks, ctr
+  FROM d WHERE campaign_id IS NOT NULL)
+WHERE rank <= 10
+""".replace("{daily}", CTR_BY_CAMPAIGN_DAILY_SQL)

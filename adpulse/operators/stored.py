@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from adpulse.functions import guarded_ratio
 from adpulse.operators.cleaning import dedupe_stored_ctr, dedupe_stored_engagement
+from adpulse.operators.metrics import CTR_BY_CAMPAIGN_SQL
 
 
 def ctr_over_time(stored_ctr: DataFrame, grain: str = "minute") -> DataFrame:
@@ -133,3 +134,61 @@ UNION ALL
 SELECT 'engagement_by_device', device_type, window_start, window_end, impressions, clicks, NULL::DOUBLE
 FROM stored_engagement_by_device
 """
+
+_DEDUPED_CTR = """(SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY campaign_id, window_start
+    ORDER BY impressions DESC, clicks DESC, ctr DESC, window_end DESC) AS rn
+  FROM stored_ctr_by_campaign) WHERE rn = 1)"""
+
+_DEDUPED_ENGAGEMENT = """(SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY device_type, window_start
+    ORDER BY impressions DESC, clicks DESC, window_end DESC) AS rn
+  FROM stored_engagement_by_device) WHERE rn = 1)"""
+
+ROLLUP_STORED_CTR_HOURLY_SQL = f"""
+SELECT campaign_id, date_trunc('hour', window_start) AS window_start,
+       date_trunc('hour', window_start) + INTERVAL 1 HOUR AS window_end,
+       count(*) AS minutes, sum(impressions)::BIGINT AS impressions, sum(clicks)::BIGINT AS clicks,
+       CASE WHEN sum(impressions) = 0 THEN 0.0 ELSE sum(clicks)::DOUBLE / sum(impressions) END AS ctr
+FROM {_DEDUPED_CTR} GROUP BY 1, 2
+"""
+
+STORED_TOTALS_RECONCILE_SQL = f"""
+WITH c AS (SELECT window_start, sum(impressions)::BIGINT AS ci, sum(clicks)::BIGINT AS cc
+           FROM {_DEDUPED_CTR} GROUP BY 1),
+     d AS (SELECT window_start, sum(impressions)::BIGINT AS di, sum(clicks)::BIGINT AS dc
+           FROM {_DEDUPED_ENGAGEMENT} GROUP BY 1)
+SELECT coalesce(c.window_start, d.window_start) AS window_start,
+       c.ci AS campaign_impressions, d.di AS device_impressions,
+       c.cc AS campaign_clicks, d.dc AS device_clicks,
+       coalesce(c.ci IS NOT NULL AND d.di IS NOT NULL AND c.ci = d.di AND c.cc = d.dc, false) AS agree
+FROM c FULL OUTER JOIN d ON c.window_start = d.window_start
+"""
+
+
+def _with_recomputed(select_sql: str) -> str:
+    return f"WITH r AS ({CTR_BY_CAMPAIGN_SQL})\n{select_sql}"
+
+
+STORED_VS_RECOMPUTED_CTR_SQL = _with_recomputed(f"""
+SELECT s.campaign_id, s.window_start, s.impressions AS stored_impressions,
+       r.impressions AS recomputed_impressions, s.clicks AS stored_clicks, r.clicks AS recomputed_clicks
+FROM {_DEDUPED_CTR} s JOIN r ON s.campaign_id IS NOT DISTINCT FROM r.campaign_id AND s.window_start = r.window_start
+WHERE s.impressions <> r.impressions OR s.clicks <> r.clicks
+""")
+
+MISSING_STORED_WINDOWS_SQL = _with_recomputed("""
+SELECT r.campaign_id, r.window_start, r.impressions, r.clicks FROM r
+WHERE r.window_start BETWEEN (SELECT min(window_start) FROM stored_ctr_by_campaign)
+                         AND (SELECT max(window_start) FROM stored_ctr_by_campaign)
+  AND NOT EXISTS (SELECT 1 FROM stored_ctr_by_campaign s
+                  WHERE s.campaign_id IS NOT DISTINCT FROM r.campaign_id AND s.window_start = r.window_start)
+""")
+
+MERGE_CTR_RESULTS_SQL = _with_recomputed("""
+SELECT s.* FROM stored_ctr_by_campaign s
+WHERE NOT EXISTS (SELECT 1 FROM r WHERE s.campaign_id IS NOT DISTINCT FROM r.campaign_id
+                  AND s.window_start = r.window_start)
+UNION ALL
+SELECT * FROM r
+""")
