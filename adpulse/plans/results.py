@@ -78,8 +78,7 @@ def append_to_table(spark: SparkSession, computed: DataFrame, keys: list[str], s
                     path: str) -> DataFrame:
     """Append only the computed rows whose key is not stored yet; rerunning adds nothing."""
     stored = read_or_empty(spark, path, schema)
-    new_rows = append_new_keys(stored, computed, keys).checkpoint(eager=True)
-    new_rows.write.mode("append").parquet(path)
+    append_new_keys(stored, computed, keys).write.mode("append").parquet(path)
     return spark.read.schema(schema).parquet(path)
 
 

@@ -65,14 +65,16 @@ def classify(records: DataFrame, fields: dict[str, str]) -> DataFrame:
         F.try_variant_get(F.col("_v"), f"$.{name}", _target_type(kind)).alias(name)
         for name, kind in fields.items()
     ]
+    # The outcome is produced by a generator (one struct per record). A filter
+    # on generated columns cannot be pushed below it, so the JSON is parsed
+    # once per record instead of once per reference inside a pushed filter.
+    outcome = F.inline(F.array(F.struct(reason.alias("_reason"), *decoded)))
     return (records
             .withColumn("_v", F.when(F.is_valid_utf8(text), variant))
-            .withColumn("_reason", reason)
-            .select("*", *decoded)
-            .drop("_v"))
+            .select(*records.columns, outcome))
 
 
-def _typed(classified: DataFrame, fields: dict[str, str]) -> DataFrame:
+def typed_rows(classified: DataFrame, fields: dict[str, str]) -> DataFrame:
     return (classified
             .where(F.col("_reason").isNull())
             .select(*fields.keys(),
@@ -80,7 +82,7 @@ def _typed(classified: DataFrame, fields: dict[str, str]) -> DataFrame:
                     "topic", "partition", "offset"))
 
 
-def _quarantined(classified: DataFrame) -> DataFrame:
+def quarantined_records(classified: DataFrame) -> DataFrame:
     return (classified
             .where(F.col("_reason").isNotNull())
             .select("topic", "partition", "offset", "key", "value",
@@ -89,23 +91,23 @@ def _quarantined(classified: DataFrame) -> DataFrame:
 
 def decode_impressions(records: DataFrame) -> DataFrame:
     """Valid impression records as typed rows with topic, partition and offset."""
-    return _typed(classify(records, schemas.IMPRESSION_FIELDS), schemas.IMPRESSION_FIELDS)
+    return typed_rows(classify(records, schemas.IMPRESSION_FIELDS), schemas.IMPRESSION_FIELDS)
 
 
 def decode_clicks(records: DataFrame) -> DataFrame:
     """Valid click records as typed rows with topic, partition and offset."""
-    return _typed(classify(records, schemas.CLICK_FIELDS), schemas.CLICK_FIELDS)
+    return typed_rows(classify(records, schemas.CLICK_FIELDS), schemas.CLICK_FIELDS)
 
 
 def quarantine(records: DataFrame, fields: dict[str, str]) -> DataFrame:
     """Records that do not decode, with the first reason each fails."""
-    return _quarantined(classify(records, fields))
+    return quarantined_records(classify(records, fields))
 
 
 def split_records(records: DataFrame, fields: dict[str, str]) -> tuple[DataFrame, DataFrame]:
     """(typed rows, quarantined records) from one classification of the input."""
     classified = classify(records, fields)
-    return _typed(classified, fields), _quarantined(classified)
+    return typed_rows(classified, fields), quarantined_records(classified)
 
 
 def encode_records(df: DataFrame, key_col: str, value_cols: list[str] | None = None,
