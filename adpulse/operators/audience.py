@@ -5,9 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adpulse.functions import DAY_MS, MINUTE_MS, epoch_ms_to_ntz, floor_ms, guarded_ratio, utc_day
+from adpulse.functions import DAY_MS, MINUTE_MS, epoch_ms_to_ntz, floor_ms, utc_day
 from adpulse.operators.attribution import click_pairs
-from adpulse.operators.metrics import CTR_BY_CAMPAIGN_DAILY_SQL, attributed_counts, with_ctr
+from adpulse.operators.metrics import (
+    CTR_BY_CAMPAIGN_DAILY_SQL,
+    WINDOW_KEY,
+    attributed_click_counts,
+    combine_counts,
+    with_ctr,
+)
 
 # Relative standard deviation of the HyperLogLog++ sketches; far inside the
 # 5 % error the approximate reports promise.
@@ -80,19 +86,20 @@ def spend_by_campaign(imps: DataFrame, clicks: DataFrame) -> DataFrame:
     Spend counts each distinct impression once, at the largest non-null cost
     among its rows in the group, so a redelivered impression is paid once.
     """
+    # One aggregate per (campaign, day, impression id) gives both the distinct
+    # impression count and the spend, so impressions cross the network once
+    # here and once in the click join.
     ts = F.col("event_timestamp")
-    per_id = (imps.where(ts.isNotNull() & F.col("impression_id").isNotNull())
-              .groupBy("campaign_id", floor_ms(ts, DAY_MS).alias("_wms"), "impression_id")
+    per_id = (imps.where(ts.isNotNull())
+              .groupBy("campaign_id", floor_ms(ts, DAY_MS).alias(WINDOW_KEY), "impression_id")
               .agg(F.max("cost").alias("_cost")))
-    spend = per_id.groupBy("campaign_id", "_wms").agg(F.sum("_cost").alias("_spend"))
-    counts = attributed_counts(imps, clicks, ["campaign_id"], DAY_MS)
-    joined = counts.join(
-        spend.withColumnRenamed("campaign_id", "_camp"),
-        F.col("campaign_id").eqNullSafe(F.col("_camp"))
-        & (F.col("window_start") == epoch_ms_to_ntz("_wms")),
-        "left")
+    per_day = per_id.groupBy("campaign_id", WINDOW_KEY).agg(
+        F.count("impression_id").alias("impressions"),
+        F.sum(F.when(F.col("impression_id").isNotNull(), F.col("_cost"))).alias("_spend"))
+    clicked = attributed_click_counts(imps, clicks, ["campaign_id"], DAY_MS)
+    counts = combine_counts(per_day, clicked, ["campaign_id"], DAY_MS, extra=["_spend"])
     spend_col = F.coalesce(F.col("_spend"), F.lit(0.0))
-    return joined.select(
+    return counts.select(
         "campaign_id", F.col("window_start").cast("date").alias("day"), "impressions", "clicks",
         spend_col.alias("spend"),
         F.when(F.col("clicks") == 0, F.lit(None).cast("double"))

@@ -35,9 +35,9 @@ from adpulse.operators.attribution import bound_condition, click_pairs
 WINDOW_KEY = "_wms"
 
 
-def impression_cells(imps: DataFrame, dims: list[str], window_ms: int | None,
-                     keep_time: bool = False) -> DataFrame:
-    """Distinct (dims, window start ms, impression_id[, impression ms]) of timed rows."""
+def placed_impressions(imps: DataFrame, dims: list[str], window_ms: int | None,
+                       keep_time: bool = False) -> DataFrame:
+    """(dims, window start ms, impression_id[, impression ms]) of rows with a known time."""
     ms = F.col("event_timestamp")
     cols = [F.col(d) for d in dims]
     if window_ms is not None:
@@ -45,7 +45,13 @@ def impression_cells(imps: DataFrame, dims: list[str], window_ms: int | None,
     cols.append(F.col("impression_id"))
     if keep_time:
         cols.append(ms.alias("_its"))
-    return imps.where(ms.isNotNull()).select(*cols).distinct()
+    return imps.where(ms.isNotNull()).select(*cols)
+
+
+def impression_cells(imps: DataFrame, dims: list[str], window_ms: int | None,
+                     keep_time: bool = False) -> DataFrame:
+    """Distinct (dims, window start ms, impression_id[, impression ms]) of timed rows."""
+    return placed_impressions(imps, dims, window_ms, keep_time).distinct()
 
 
 def attributed_counts(imps: DataFrame, clicks: DataFrame, dims: list[str],
@@ -58,26 +64,51 @@ def attributed_counts(imps: DataFrame, clicks: DataFrame, dims: list[str],
     """
     bounded = within_ms is not None
     keys = list(dims) + ([WINDOW_KEY] if window_ms is not None else [])
-    cells = impression_cells(imps, dims, window_ms, keep_time=bounded)
-
-    if bounded:
-        # Cells carry the impression time, so one id may hold several rows.
-        imp_counts = cells.groupBy(*keys).agg(F.count_distinct("impression_id").alias("impressions"))
-    else:
-        imp_counts = cells.groupBy(*keys).agg(F.count("impression_id").alias("impressions"))
-
+    placed = placed_impressions(imps, dims, window_ms, keep_time=bounded)
+    # Impressions: a single distinct aggregate. Spark combines (cell, id) on
+    # the map side, so copies collapse before the one shuffle of this branch.
+    imp_counts = placed.groupBy(*keys).agg(F.count_distinct("impression_id").alias("impressions"))
+    return combine_counts(imp_counts, attributed_click_counts(imps, clicks, dims, window_ms, within_ms),
+                          dims, window_ms)
+
+
+def attributed_click_counts(imps: DataFrame, clicks: DataFrame, dims: list[str],
+                            window_ms: int | None = MINUTE_MS, within_ms: int | None = None) -> DataFrame:
+    """(dims, window key, clicks): distinct attributed clicks per cell with a click.
+
+    The projected impressions meet the distinct click pairs in an inner join
+    (one shuffle of each side by impression id); a hot id on either side can
+    be split by adaptive skew handling, and the join's fan-out is folded
+    into the partial (cell, click) aggregate in the same stage.
+    """
+    bounded = within_ms is not None
+    keys = list(dims) + ([WINDOW_KEY] if window_ms is not None else [])
+    placed = placed_impressions(imps, dims, window_ms, keep_time=bounded)
     pairs = click_pairs(clicks, keep_time=bounded)
     cond = F.col("impression_id") == F.col("_cimp")
     if bounded:
         cond = cond & bound_condition(F.col("_its"), F.col("_cts"), within_ms)
-    hits = cells.where(F.col("impression_id").isNotNull()).join(pairs, cond, "inner")
-    click_counts = hits.groupBy(*keys).agg(F.count_distinct("click_id").alias("clicks"))
+    hits = placed.join(pairs, cond, "inner")
+    return hits.groupBy(*keys).agg(F.count_distinct("click_id").alias("clicks"))
 
+
+def combine_counts(imp_counts: DataFrame, click_counts: DataFrame, dims: list[str],
+                   window_ms: int | None, extra: list[str] | None = None) -> DataFrame:
+    """Sum per-cell impression rows (every cell) and click rows (clicked cells).
+
+    A union and one aggregate keep cells without clicks and treat NULL
+    dimension values as one group, with no null-safe join. ``extra`` columns
+    of ``imp_counts`` are carried through with ``max``.
+    """
+    keys = list(dims) + ([WINDOW_KEY] if window_ms is not None else [])
+    extra = extra or []
     both = (imp_counts.withColumn("clicks", F.lit(0).cast("long"))
-            .unionByName(click_counts.withColumn("impressions", F.lit(0).cast("long"))))
+            .unionByName(click_counts.withColumn("impressions", F.lit(0).cast("long")),
+                         allowMissingColumns=True))
     counts = both.groupBy(*keys).agg(
         F.sum("impressions").cast("long").alias("impressions"),
         F.sum("clicks").cast("long").alias("clicks"),
+        *[F.max(c).alias(c) for c in extra],
     )
     if window_ms is None:
         return counts
@@ -85,7 +116,7 @@ def attributed_counts(imps: DataFrame, clicks: DataFrame, dims: list[str],
         *dims,
         epoch_ms_to_ntz(F.col(WINDOW_KEY)).alias("window_start"),
         epoch_ms_to_ntz(F.col(WINDOW_KEY) + F.lit(window_ms)).alias("window_end"),
-        "impressions", "clicks",
+        "impressions", "clicks", *extra,
     )
 
 
