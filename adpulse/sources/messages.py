@@ -57,7 +57,10 @@ def classify(records: DataFrame, fields: dict[str, str]) -> DataFrame:
     reason = (
         F.when(F.col("value").isNull(), F.lit("null_value"))
         .when(~F.is_valid_utf8(text), F.lit("not_utf8"))
-        .when(F.col("_v").isNull() | ~F.schema_of_variant(F.col("_v")).startswith("OBJECT"),
+        .when(F.col("_v").isNull() | ~F.schema_of_variant(F.col("_v")).startswith("OBJECT")
+              # The parser stops after the first value; text after the object's
+              # closing brace means the value is not one JSON object.
+              | ~text.rlike(r"\}[ \t\r\n]*\z"),
               F.lit("not_json"))
         .when(~all_typed, F.lit("wrong_type"))
     )
