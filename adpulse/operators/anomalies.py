@@ -68,7 +68,10 @@ def ctr_history_model(periods: DataFrame) -> DataFrame:
         F.coalesce(F.sum("clicks").over(before), F.lit(0)).cast("long").alias("prior_clicks"))
 
 
-def score_periods(with_history: DataFrame, min_prior_impressions: int = 100) -> DataFrame:
+MIN_PRIOR_IMPRESSIONS = 100
+
+
+def score_periods(with_history: DataFrame, min_prior_impressions: int = MIN_PRIOR_IMPRESSIONS) -> DataFrame:
     """Score each period against the CTR learned from earlier periods.
 
     Periods with too little history or too few expected clicks are scored

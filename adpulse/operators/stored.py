@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from adpulse.functions import guarded_ratio
 from adpulse.operators.cleaning import dedupe_stored_ctr, dedupe_stored_engagement
-from adpulse.operators.metrics import CTR_BY_CAMPAIGN_SQL
+from adpulse.operators.metrics import CTR_BY_CAMPAIGN_SQL, ENGAGEMENT_BY_DEVICE_SQL
 
 
 def ctr_over_time(stored_ctr: DataFrame, grain: str = "minute") -> DataFrame:
@@ -192,3 +192,12 @@ WHERE NOT EXISTS (SELECT 1 FROM r WHERE s.campaign_id IS NOT DISTINCT FROM r.cam
 UNION ALL
 SELECT * FROM r
 """)
+
+MERGE_ENGAGEMENT_RESULTS_SQL = f"""
+WITH r AS ({ENGAGEMENT_BY_DEVICE_SQL})
+SELECT s.* FROM stored_engagement_by_device s
+WHERE NOT EXISTS (SELECT 1 FROM r WHERE s.device_type IS NOT DISTINCT FROM r.device_type
+                  AND s.window_start = r.window_start)
+UNION ALL
+SELECT * FROM r
+"""

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import uuid
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -138,3 +139,33 @@ def test_restart_keeps_open_state(spark, scratch_dir, harness):
     rows = h2.flush(901)
     h2.query.stop()
     assert [(r.impressions, r.clicks) for r in rows] == [(1, 1)]
+
+
+def test_streamed_anomaly_scores_match_batch(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from adpulse.operators import anomalies
+    from adpulse.sources.tables import read_clicks, read_impressions
+    from adpulse.streaming.anomalies import score_period_stream
+    from conftest import table_dirs
+
+    base = table_dirs()["sf0.01"]
+    periods = anomalies.period_counts(read_impressions(spark, base), read_clicks(spark, base))
+    batch = anomalies.score_periods(anomalies.ctr_history_model(periods)).toPandas()
+    # Closed periods arrive in time order, one day per file.
+    folder = f"{scratch_dir}/periods"
+    hours = periods.withColumn("_h", F.date_trunc("day", "period_start"))
+    for (h,) in hours.select("_h").distinct().orderBy("_h").collect():
+        hours.where(F.col("_h") == h).drop("_h").coalesce(1).write.mode("append").parquet(folder)
+    stream = spark.readStream.schema(periods.schema).option("maxFilesPerTrigger", 1).parquet(folder)
+    q = (score_period_stream(stream).writeStream.format("parquet").option("path", f"{scratch_dir}/scores")
+         .option("checkpointLocation", f"{scratch_dir}/ck").trigger(availableNow=True).start())
+    q.awaitTermination()
+    streamed = spark.read.parquet(f"{scratch_dir}/scores").toPandas()
+    key = ["campaign_id", "period_start"]
+    m = batch.merge(streamed, on=key, suffixes=("", "_s"))
+    assert len(m) == len(batch) == len(streamed)
+    assert (m.prior_impressions == m.prior_impressions_s).all() and (m.anomalous == m.anomalous_s).all()
+    both = m.expected_clicks.notna()
+    assert (both == m.expected_clicks_s.notna()).all()
+    assert np.allclose(m.expected_clicks[both], m.expected_clicks_s[both])
