@@ -5,6 +5,7 @@ from adpulse.functions.columns import (
     HOUR_MS,
     MINUTE_MS,
     PERIOD_MS,
+    conform,
     epoch_ms_to_ntz,
     event_time,
     floor_ms,
@@ -16,6 +17,6 @@ from adpulse.functions.columns import (
 )
 
 __all__ = [
-    "DAY_MS", "HOUR_MS", "MINUTE_MS", "PERIOD_MS", "epoch_ms_to_ntz", "event_time", "floor_ms",
+    "DAY_MS", "HOUR_MS", "MINUTE_MS", "PERIOD_MS", "conform", "epoch_ms_to_ntz", "event_time", "floor_ms",
     "guarded_ratio", "uniform", "utc_day", "window_end", "window_start",
 ]

@@ -69,3 +69,15 @@ def uniform(seed: int, tag: str, *keys: Column | str) -> Column:
     """
     h = F.xxhash64(F.lit(seed), F.lit(tag), *[_col(k) for k in keys])
     return F.shiftrightunsigned(h, 11).cast("double") / F.lit(float(1 << 53))
+
+
+def conform(df, schema):
+    """Give ``df``'s columns, by position, the names and types of ``schema``.
+
+    A job's select list and a sink's declared columns then line up the way
+    an INSERT into the sink table would line them up.
+    """
+    if len(df.columns) != len(schema.fields):
+        raise ValueError(f"{len(df.columns)} columns for a sink of {len(schema.fields)}")
+    named = df.toDF(*[f.name for f in schema.fields])
+    return named.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

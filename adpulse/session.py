@@ -55,17 +55,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     local test session) does it create a private temporary folder and
     register it, so that ``DataFrame.checkpoint()`` works too.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = _private_roots.get(id(spark.sparkContext))
     if not root:
         root = tempfile.mkdtemp(prefix="adpulse-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        _private_roots[id(spark.sparkContext)] = root
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+# Folders made for sessions that had no checkpoint folder configured.
+_private_roots: dict[int, str] = {}
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique path under the checkpoint root for one run's output."""
     return f"{checkpoint_root(spark)}/adpulse/{name}-{uuid.uuid4().hex[:12]}"

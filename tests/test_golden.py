@@ -118,3 +118,15 @@ def test_reference_sample_gives_one_full_ctr_row(spark):
     (row,) = metrics.ctr_by_campaign(imps, clicks).collect()
     assert (row.window_start, row.window_end, row.impressions, row.clicks, row.ctr) == (
         datetime(2022, 3, 21, 19, 15), datetime(2022, 3, 21, 19, 16), 1, 1, 1.0)
+
+
+def test_conform_renames_and_casts_by_position(spark):
+    from adpulse.functions import conform
+    df = spark.createDataFrame([("A", 1, 2)], "c string, i int, k int")
+    out = conform(df, schemas.T.StructType([
+        schemas.T.StructField("campaign_id", schemas.T.StringType()),
+        schemas.T.StructField("impressions", schemas.T.LongType()),
+        schemas.T.StructField("clicks", schemas.T.LongType())]))
+    assert out.dtypes == [("campaign_id", "string"), ("impressions", "bigint"), ("clicks", "bigint")]
+    with pytest.raises(ValueError):
+        conform(df.select("c"), schemas.CTR_BY_CAMPAIGN)
