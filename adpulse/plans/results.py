@@ -51,6 +51,16 @@ def append_new_keys(stored: DataFrame, computed: DataFrame, keys: list[str]) ->
     return computed.join(_keys_of(stored, keys, "_k_"), _key_match(keys, "_k_"), "left_anti")
 
 
+def stored_in_range(stored: DataFrame, rows: DataFrame, time_col: str = "window_start") -> DataFrame:
+    """Stored rows within the time range of ``rows``, so the keys compared against a
+    micro-batch are its own windows, not the table's whole history. The range is
+    one small aggregate; Parquet statistics then skip files outside it."""
+    lo, hi = rows.agg(F.min(time_col), F.max(time_col)).first()
+    if lo is None:
+        return stored.limit(0)
+    return stored.where(F.col(time_col).between(F.lit(lo), F.lit(hi)))
+
+
 def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
@@ -77,7 +87,7 @@ def merge_into_table(spark: SparkSession, computed: DataFrame, keys: list[str],
 def append_to_table(spark: SparkSession, computed: DataFrame, keys: list[str], schema,
                     path: str) -> DataFrame:
     """Append only the computed rows whose key is not stored yet; rerunning adds nothing."""
-    stored = read_or_empty(spark, path, schema)
+    stored = stored_in_range(read_or_empty(spark, path, schema), computed)
     append_new_keys(stored, computed, keys).write.mode("append").parquet(path)
     return spark.read.schema(schema).parquet(path)
 
