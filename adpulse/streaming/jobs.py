@@ -62,13 +62,16 @@ def start_metric_tables(imps: DataFrame, clicks: DataFrame, checkpoint: str, ctr
 
 def start_ad_metrics_job(spark: SparkSession, impression_records: DataFrame, click_records: DataFrame,
                          checkpoint: str, ctr_path: str, device_path: str, quarantine_folder: str,
-                         **kwargs) -> list[StreamingQuery]:
+                         rocksdb_state: bool = True, **kwargs) -> list[StreamingQuery]:
     """The whole job: decode both topics, quarantine bad records, and append the
     per-minute campaign and device metrics to the stored tables.
 
     The sources and result tables are named for SQL; existing definitions
-    are kept. For production state sizes call ``use_rocksdb_state`` first.
+    are kept. Join and window state live in RocksDB unless ``rocksdb_state``
+    is False; a checkpoint keeps the provider it was created with.
     """
+    if rocksdb_state:
+        use_rocksdb_state(spark)
     imps = messages.decode_impressions(impression_records)
     clicks = messages.decode_clicks(click_records)
     register_table(spark, "ad_impressions", imps)
