@@ -110,8 +110,8 @@ def test_bound_gap_lists_only_changed_windows(events):
             for r in rows] == [("D", M1, 2, 2, 0, 2)]
 
 
-def test_reference_sample_gives_one_full_ctr_row(spark):
-    # The one sample event pair the job was specified with: a click 5 s after the impression.
+def test_single_clicked_impression_gives_one_full_ctr_row(spark):
+    # Made-up pair: one impression and its click 5 s later.
     imps = spark.createDataFrame(
         [("imp-1", "user-1", "camp-456", "ad-1", "mobile", "chrome", 1647890123456, 0.2)], schemas.IMPRESSIONS)
     clicks = spark.createDataFrame([("click-1", "imp-1", "user-1", 1647890128456)], schemas.CLICKS)
