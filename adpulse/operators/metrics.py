@@ -1,15 +1,16 @@
 """Windowed impression and click counts: the published metrics.
 
-All metrics share one plan, ``attributed_counts``:
-
-1. Impression *cells*: distinct (dimensions, window, impression id) of rows
-   with a known time. The distinct is partially aggregated on the map side,
-   so redelivered copies, however many, collapse before the shuffle.
-2. Impression counts per cell come straight from the cells.
-3. Clicks: distinct (impression id, click id) pairs are inner-joined to the
-   cells on impression id, then counted distinct per cell. An inner join
-   lets adaptive execution split a skewed partition on either side.
-4. The two small per-cell aggregates are unioned and summed, which also
+All metrics share one plan, ``attributed_counts``, with two shuffles of the
+impression rows:
+
+1. Impressions per cell (dimensions and window of rows with a known time):
+   a distinct count, which Spark partially aggregates on (cell, id) on the
+   map side, so redelivered copies, however many, collapse before the shuffle.
+2. Clicks per cell: the projected impressions are inner-joined on impression
+   id to the distinct (impression id, click id) pairs, then click ids are
+   counted distinct per cell. An inner join lets adaptive execution split a
+   skewed partition on either side.
+3. The two small per-cell aggregates are unioned and summed, which also
    keeps cells without clicks and treats NULL dimensions as one group.
 
 Counts are exact distinct counts of non-null ids: a repeated id counts once
