@@ -51,11 +51,13 @@ def append_new_keys(stored: DataFrame, computed: DataFrame, keys: list[str]) ->
     return computed.join(_keys_of(stored, keys, "_k_"), _key_match(keys, "_k_"), "left_anti")
 
 
-def stored_in_range(stored: DataFrame, rows: DataFrame, time_col: str = "window_start") -> DataFrame:
-    """Stored rows within the time range of ``rows``, so the keys compared against a
-    micro-batch are its own windows, not the table's whole history. The range is
-    one small aggregate; Parquet statistics then skip files outside it."""
-    lo, hi = rows.agg(F.min(time_col), F.max(time_col)).first()
+def stored_in_range(stored: DataFrame, rows: DataFrame, time_col: str = "window_start",
+                    bounds: tuple | None = None) -> DataFrame:
+    """Stored rows within the time range of ``rows`` (or the given ``bounds``), so the
+    keys compared against a micro-batch are its own windows, not the table's whole
+    history. The range is one small aggregate; Parquet statistics then skip files
+    outside it."""
+    lo, hi = bounds if bounds is not None else rows.agg(F.min(time_col), F.max(time_col)).first()
     if lo is None:
         return stored.limit(0)
     return stored.where(F.col(time_col).between(F.lit(lo), F.lit(hi)))
