@@ -122,3 +122,50 @@ def encode_records(df: DataFrame, key_col: str, value_cols: list[str] | None = N
         F.encode(F.col(key_col), "UTF-8").alias("key"),
         F.encode(F.to_json(F.struct(*cols), options), "UTF-8").alias("value"),
     )
+
+
+def _decode_sql(table: str, fields: dict[str, str]) -> str:
+    """DuckDB SQL classifying each record of ``table`` with the same rules."""
+    checks, values = [], []
+    for name, kind in fields.items():
+        t = f"json_type(j, '$.{name}')"
+        if kind == "string":
+            checks.append(f"coalesce({t} IN ('VARCHAR', 'NULL'), true)")
+            values.append(f"json_extract_string(j, '$.{name}') AS {name}")
+        elif kind == "integer":
+            checks.append(f"coalesce({t} = 'NULL' OR ({t} IN ('BIGINT', 'UBIGINT') AND "
+                          f"try_cast(json_extract(j, '$.{name}') AS BIGINT) IS NOT NULL), true)")
+            values.append(f"try_cast(json_extract(j, '$.{name}') AS BIGINT) AS {name}")
+        else:
+            checks.append(f"coalesce({t} IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'), true)")
+            values.append(f"try_cast(json_extract(j, '$.{name}') AS DOUBLE) AS {name}")
+    typed = " AND ".join(checks)
+    return f"""
+WITH d AS (SELECT *, try(decode(value)) AS s FROM {table}),
+v AS (SELECT *, CASE WHEN json_valid(s) THEN CASE WHEN json_type(s) = 'OBJECT' THEN s END END AS j FROM d)
+SELECT *, CASE WHEN value IS NULL THEN 'null_value'
+               WHEN s IS NULL THEN 'not_utf8'
+               WHEN j IS NULL THEN 'not_json'
+               WHEN NOT ({typed}) THEN 'wrong_type' END AS reason,
+       {", ".join(values)}
+FROM v
+"""
+
+
+def _typed_sql(table: str, fields: dict[str, str]) -> str:
+    return f"""
+SELECT {", ".join(fields)}, make_timestamptz(event_timestamp * 1000) AS event_time, topic, "partition", "offset"
+FROM ({_decode_sql(table, fields)}) WHERE reason IS NULL
+"""
+
+
+# Reference SQL (DuckDB) for decoding and quarantine.
+INGEST_IMPRESSION_MESSAGES_SQL = _typed_sql("impression_messages", schemas.IMPRESSION_FIELDS)
+INGEST_CLICK_MESSAGES_SQL = _typed_sql("click_messages", schemas.CLICK_FIELDS)
+QUARANTINE_BAD_MESSAGES_SQL = f"""
+SELECT topic, "partition", "offset", key, value, reason
+FROM ({_decode_sql("impression_messages", schemas.IMPRESSION_FIELDS)}) WHERE reason IS NOT NULL
+UNION ALL
+SELECT topic, "partition", "offset", key, value, reason
+FROM ({_decode_sql("click_messages", schemas.CLICK_FIELDS)}) WHERE reason IS NOT NULL
+"""
