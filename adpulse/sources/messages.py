@@ -124,7 +124,7 @@ def encode_records(df: DataFrame, key_col: str, value_cols: list[str] | None = N
     )
 
 
-def _decode_sql(table: str, fields: dict[str, str]) -> str:
+def decode_sql(table: str, fields: dict[str, str]) -> str:
     """DuckDB SQL classifying each record of ``table`` with the same rules."""
     checks, values = [], []
     for name, kind in fields.items():
@@ -155,7 +155,7 @@ FROM v
 def _typed_sql(table: str, fields: dict[str, str]) -> str:
     return f"""
 SELECT {", ".join(fields)}, make_timestamptz(event_timestamp * 1000) AS event_time, topic, "partition", "offset"
-FROM ({_decode_sql(table, fields)}) WHERE reason IS NULL
+FROM ({decode_sql(table, fields)}) WHERE reason IS NULL
 """
 
 
@@ -164,8 +164,8 @@ INGEST_IMPRESSION_MESSAGES_SQL = _typed_sql("impression_messages", schemas.IMPRE
 INGEST_CLICK_MESSAGES_SQL = _typed_sql("click_messages", schemas.CLICK_FIELDS)
 QUARANTINE_BAD_MESSAGES_SQL = f"""
 SELECT topic, "partition", "offset", key, value, reason
-FROM ({_decode_sql("impression_messages", schemas.IMPRESSION_FIELDS)}) WHERE reason IS NOT NULL
+FROM ({decode_sql("impression_messages", schemas.IMPRESSION_FIELDS)}) WHERE reason IS NOT NULL
 UNION ALL
 SELECT topic, "partition", "offset", key, value, reason
-FROM ({_decode_sql("click_messages", schemas.CLICK_FIELDS)}) WHERE reason IS NOT NULL
+FROM ({decode_sql("click_messages", schemas.CLICK_FIELDS)}) WHERE reason IS NOT NULL
 """
