@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adpulse.functions import PERIOD_MS
-from adpulse.operators.metrics import attributed_counts
+from adpulse.operators.metrics import windowed_counts_sql, attributed_counts
 
 Z_THRESHOLD = 3.0
 MIN_EXPECTED_CLICKS = 5.0
@@ -88,3 +88,51 @@ def score_periods(with_history: DataFrame, min_prior_impressions: int = MIN_PRIO
     return scored.select(
         "campaign_id", "period_start", "impressions", "clicks", "prior_impressions", "prior_clicks",
         "expected_clicks", "z", F.coalesce(flagged, F.lit(False)).alias("anomalous"))
+
+
+_PERIODS_SQL = f"""
+SELECT campaign_id, window_start AS period_start, impressions, clicks
+FROM ({windowed_counts_sql(["campaign_id"], PERIOD_MS, ratio=False)})
+WHERE campaign_id IS NOT NULL
+"""
+
+# Reference SQL (DuckDB) for both detectors.
+CAMPAIGN_CTR_ANOMALIES_SQL = f"""
+WITH p AS ({_PERIODS_SQL}),
+b AS (
+  SELECT i.campaign_id, count(DISTINCT c.click_id)::DOUBLE / nullif(count(DISTINCT i.impression_id), 0) AS base
+  FROM ad_impressions i
+  LEFT JOIN (SELECT DISTINCT impression_id, click_id FROM ad_clicks
+             WHERE impression_id IS NOT NULL AND click_id IS NOT NULL) c ON c.impression_id = i.impression_id
+  WHERE i.event_timestamp IS NOT NULL AND i.campaign_id IS NOT NULL
+  GROUP BY 1
+), s AS (
+  SELECT p.*, p.impressions * b.base AS expected_clicks FROM p JOIN b USING (campaign_id)
+)
+SELECT campaign_id, period_start, impressions, clicks, expected_clicks,
+       (clicks - expected_clicks) / sqrt(expected_clicks) AS z,
+       CASE WHEN (clicks - expected_clicks) / sqrt(expected_clicks) >= {Z_THRESHOLD} THEN 'high' ELSE 'low' END
+         AS direction
+FROM s
+WHERE expected_clicks >= {MIN_EXPECTED_CLICKS}
+  AND abs((clicks - expected_clicks) / sqrt(expected_clicks)) >= {Z_THRESHOLD}
+"""
+
+CTR_ANOMALY_MODEL_SQL = f"""
+WITH p AS ({_PERIODS_SQL}),
+h AS (
+  SELECT *, coalesce(sum(impressions) OVER w, 0)::BIGINT AS prior_impressions,
+            coalesce(sum(clicks) OVER w, 0)::BIGINT AS prior_clicks
+  FROM p
+  WINDOW w AS (PARTITION BY campaign_id ORDER BY period_start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+), e AS (
+  SELECT *, CASE WHEN prior_impressions >= {MIN_PRIOR_IMPRESSIONS}
+                 THEN impressions * (prior_clicks::DOUBLE / prior_impressions) END AS expected_clicks
+  FROM h
+)
+SELECT campaign_id, period_start, impressions, clicks, prior_impressions, prior_clicks, expected_clicks,
+       CASE WHEN expected_clicks > 0 THEN (clicks - expected_clicks) / sqrt(expected_clicks) END AS z,
+       coalesce(expected_clicks >= {MIN_EXPECTED_CLICKS}
+                AND abs((clicks - expected_clicks) / sqrt(expected_clicks)) >= {Z_THRESHOLD}, false) AS anomalous
+FROM e
+"""

@@ -199,7 +199,7 @@ def attribution_bound_gap(imps: DataFrame, clicks: DataFrame, within_ms: int,
     )
 
 
-def _windowed_counts_sql(dims: list[str], window_ms: int, within_ms: int | None = None,
+def windowed_counts_sql(dims: list[str], window_ms: int, within_ms: int | None = None,
                          ratio: bool = True) -> str:
     """DuckDB SQL stating the metric's meaning directly: a left join and COUNT(DISTINCT)."""
     dim_list = ", ".join(f"i.{d}" for d in dims)
@@ -228,15 +228,15 @@ GROUP BY {dim_list}, i.w
 
 
 # Reference SQL (DuckDB, tables as views under their own names) for each metric.
-CTR_BY_CAMPAIGN_SQL = _windowed_counts_sql(["campaign_id"], MINUTE_MS)
-CTR_BY_CAMPAIGN_BOUNDED_SQL = _windowed_counts_sql(["campaign_id"], MINUTE_MS, within_ms=10_000)
-ENGAGEMENT_BY_DEVICE_SQL = _windowed_counts_sql(["device_type"], MINUTE_MS, ratio=False)
-ENGAGEMENT_BY_DEVICE_BOUNDED_SQL = _windowed_counts_sql(["device_type"], MINUTE_MS, within_ms=10_000,
+CTR_BY_CAMPAIGN_SQL = windowed_counts_sql(["campaign_id"], MINUTE_MS)
+CTR_BY_CAMPAIGN_BOUNDED_SQL = windowed_counts_sql(["campaign_id"], MINUTE_MS, within_ms=10_000)
+ENGAGEMENT_BY_DEVICE_SQL = windowed_counts_sql(["device_type"], MINUTE_MS, ratio=False)
+ENGAGEMENT_BY_DEVICE_BOUNDED_SQL = windowed_counts_sql(["device_type"], MINUTE_MS, within_ms=10_000,
                                                         ratio=False)
-CTR_BY_CAMPAIGN_DEVICE_SQL = _windowed_counts_sql(["campaign_id", "device_type"], MINUTE_MS)
-CTR_BY_CAMPAIGN_DAILY_SQL = _windowed_counts_sql(["campaign_id"], DAY_MS)
-CTR_BY_AD_HOURLY_SQL = _windowed_counts_sql(["ad_id"], HOUR_MS)
-CTR_BY_BROWSER_DAILY_SQL = _windowed_counts_sql(["browser"], DAY_MS)
+CTR_BY_CAMPAIGN_DEVICE_SQL = windowed_counts_sql(["campaign_id", "device_type"], MINUTE_MS)
+CTR_BY_CAMPAIGN_DAILY_SQL = windowed_counts_sql(["campaign_id"], DAY_MS)
+CTR_BY_AD_HOURLY_SQL = windowed_counts_sql(["ad_id"], HOUR_MS)
+CTR_BY_BROWSER_DAILY_SQL = windowed_counts_sql(["browser"], DAY_MS)
 
 ATTRIBUTION_BOUND_GAP_SQL = f"""
 WITH u AS ({CTR_BY_CAMPAIGN_SQL}), b AS ({CTR_BY_CAMPAIGN_BOUNDED_SQL})
