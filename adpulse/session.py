@@ -8,11 +8,13 @@ broadcast only when the measured size of a side is under the threshold.
 
 from __future__ import annotations
 
-import tempfile
+import os
 import uuid
 
 from pyspark.sql import SparkSession
 
+CHECKPOINT_DIR_VARIABLE = "ADPULSE_CHECKPOINT_DIR"
+
 # Settings every job expects; a cluster's own values for anything else win.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -51,25 +53,21 @@ def use_utc(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, stream state and staged tables.
 
-    Uses the cluster's ``spark.checkpoint.dir``. Only when it is unset (a
-    local test session) does it create a private temporary folder and
-    register it, so that ``DataFrame.checkpoint()`` works too.
+    Uses the cluster's ``spark.checkpoint.dir``, else the folder the session's
+    context was given, else the one named by the environment variable
+    ``ADPULSE_CHECKPOINT_DIR``. There is no machine-local fallback: executors
+    could not read what another machine wrote there.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = _private_roots.get(id(spark.sparkContext))
+    root = (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+            or os.environ.get(CHECKPOINT_DIR_VARIABLE))
     if not root:
-        root = tempfile.mkdtemp(prefix="adpulse-")
-        _private_roots[id(spark.sparkContext)] = root
+        raise ValueError("set spark.checkpoint.dir (or ADPULSE_CHECKPOINT_DIR) to a folder that the driver "
+                         "and all executors share")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
-# Folders made for sessions that had no checkpoint folder configured.
-_private_roots: dict[int, str] = {}
-
-
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique path under the checkpoint root for one run's output."""
     return f"{checkpoint_root(spark)}/adpulse/{name}-{uuid.uuid4().hex[:12]}"
