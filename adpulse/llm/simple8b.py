@@ -40,10 +40,11 @@ def _selectors(values: np.ndarray) -> np.ndarray:
             widest[n] = np.maximum(a, b)
         return widest[n]
 
-    out = np.full(len(values), ESCAPE, np.uint8)
-    for selector in range(len(LAYOUT) - 1, -1, -1):
-        n, bits = LAYOUT[selector]
-        np.copyto(out, np.uint8(selector), where=most(n) <= bits)
+    # A layout that fits is followed by layouts that fit, so counting those that don't gives the first that does.
+    out = np.zeros(len(values), np.uint8)
+    for n, bits in LAYOUT:
+        out += most(n) > bits
+    out[out == len(LAYOUT)] = ESCAPE
     return out
 
 
@@ -68,23 +69,23 @@ def encode(values: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndar
         chosen = selector[at]
         held = np.minimum(_VALUES[chosen], end - at)
         filled[live] += 1 + (chosen == ESCAPE)
-        steps.append((live, at, held, filled[live] - 1, chosen))
+        steps.append((live, at, filled[live] - 1, chosen))
         at = at + held
         more = at < end
         at, end, live = at[more], end[more], live[more]
-    block, at, held, place, chosen = (np.concatenate([s[k] for s in steps]) for k in range(5))
+    block, at, place, chosen = (np.concatenate([s[k] for s in steps]) for k in range(4))
     place += (np.cumsum(filled) - filled)[block]  # of a word, or of the value behind an escape
     words = np.full(int(filled.sum()), ESCAPE << 60, np.uint64)
+    padded = np.append(values, np.zeros(_VALUES.max(), np.uint64))
     for k in np.unique(chosen):
         here = np.flatnonzero(chosen == k)
         if k == ESCAPE:
             words[place[here]] = values[at[here]]
             continue
         n, bits = LAYOUT[k]
-        start, count, word = at[here], held[here], np.full(len(here), int(k) << 60, np.uint64)
-        for nth in range(n):
-            value = values[np.minimum(start + nth, len(values) - 1)] << np.uint64(nth * bits)
-            word |= np.where(count > nth, value, np.uint64(0))
+        start, word = at[here], np.full(len(here), int(k) << 60, np.uint64)
+        for nth in range(n):  # a block's last word may hold more values than the block; readers know its length
+            word |= padded[start + nth] << np.uint64(nth * bits)
         words[place[here]] = word
     return words, filled, blocks
 
@@ -93,23 +94,24 @@ def decode(words: np.ndarray, block_words: np.ndarray, lengths: np.ndarray) -> n
     """The values of sequences of the given lengths, one after another."""
     first, size, _ = _block_bounds(np.asarray(lengths, np.int64))
     out = np.zeros(int(size.sum()), np.uint64)
-    at, end, target = np.cumsum(block_words) - block_words, np.cumsum(block_words), first.copy()
-    limit = first + size
-    while len(at):
-        word = words[at]
-        selector = (word >> np.uint64(60)).astype(np.int64)
-        for k in np.unique(selector):
-            here = np.flatnonzero(selector == k)
-            if k == ESCAPE:
-                out[target[here]] = words[at[here] + 1]
-                continue
-            n, bits = LAYOUT[k]
-            for nth in range(n):
-                to = target[here] + nth
-                has = to < limit[here]
-                out[to[has]] = (word[here][has] >> np.uint64(nth * bits)) & np.uint64((1 << bits) - 1)
-        target = target + _VALUES[selector]
-        at = at + 1 + (selector == ESCAPE)
-        more = at < end
-        at, end, target, limit = at[more], end[more], target[more], limit[more]
+    block = np.repeat(np.arange(len(first)), block_words)
+    selector = (words >> np.uint64(60)).astype(np.uint8)
+    literal = np.zeros(len(words), bool)
+    if (selector == ESCAPE).any():  # the word behind an escape is a plain value, whatever its first bits say
+        for k in np.flatnonzero(selector == ESCAPE):
+            if not literal[k]:
+                literal[k + 1] = True
+    holds = np.where(literal, 0, np.where(selector == ESCAPE, 1, _VALUES[selector]))
+    before = np.cumsum(holds) - holds
+    target = before - before[np.cumsum(block_words) - block_words][block] + first[block] if len(words) else before
+    held = np.minimum(holds, first[block] + size[block] - target)
+    for k, (n, bits) in enumerate(LAYOUT):
+        own = (selector == k) & ~literal
+        for here, whole in ((np.flatnonzero(own & (held == n)), True), (np.flatnonzero(own & (held < n)), False)):
+            to, word, count = target[here], words[here], held[here]
+            for nth in range(n if len(here) else 0):
+                has = slice(None) if whole else count > nth
+                out[to[has] + nth] = (word[has] >> np.uint64(nth * bits)) & np.uint64((1 << bits) - 1)
+    escaped = np.flatnonzero((selector == ESCAPE) & ~literal)
+    out[target[escaped]] = words[escaped + 1]
     return out

@@ -5,7 +5,7 @@ holds one document: its id, its number of tokens, the packed words, and how many
 so a reader can start at any block. Files are Parquet, which any store that Spark can write to takes.
 
 Encoding works on units that no token crosses (a white-space character and what follows it). Each distinct
-unit is encoded once per worker; the vocabulary and its merges come from a file of the tokenizers library.
+unit of a run of texts is encoded once; the vocabulary and its merges come from a file of the tokenizers library.
 
 Defined cases: a null text counts as empty and holds only the end id; rows without an id come first; rows
 with one id stand in the order of their texts' hashes.
@@ -32,8 +32,8 @@ from adpulse.llm.text_arrays import hash_spans, utf8_runs
 
 END_ID = 2
 VOCABULARY = "byte_bpe_50k.json"
-#: Distinct units whose ids a worker remembers; beyond it starts anew.
-REMEMBERED_UNITS = 500_000
+#: Units are encoded once in so many bytes of text.
+RUN_BYTES = 4_000_000
 
 _FILE_COLUMNS = "doc_id long, shard int, start_in_shard long, n_tokens long, words binary, block_words binary"
 _WHITE = np.zeros(256, bool)
@@ -41,6 +41,7 @@ _WHITE[[0x20, *range(0x09, 0x0E)]] = True
 _SOLID = ~_WHITE  # bytes that surely don't begin or continue a white-space character
 _SOLID[0x80:0xC4] = False
 _SOLID[[0xE1, 0xE2, 0xE3]] = False
+_JOINING = r"^(?:[\t-\r ](?:[\t-\r ]|[^\x00-\x7F]|$)|[\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}])"
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -69,8 +70,10 @@ class UnitEncoder:
         ranks = {bytes(byte_of[c] for c in token): rank for token, rank in content["model"]["vocab"].items()
                  if token not in self.special}
         self.library = Tokenizer.from_file(path)
-        self.encode = tiktoken.Encoding("file", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-        self.known: dict[int, bytes] = {}
+        coding = tiktoken.Encoding("file", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.ranks, self.encode, self.encode_piece = ranks, coding.encode_ordinary, coding._encode_single_piece
+        self.token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.token_bytes[list(ranks.values())] = [len(token) for token in ranks]
 
     def ids(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the texts of one run, one after another, and the number of ids of each."""
@@ -82,29 +85,42 @@ class UnitEncoder:
         begins[-1] = False
         starts = np.flatnonzero(begins)
         ends = np.append(starts[1:], len(data))
-        keys, first, unit = np.unique(hash_spans(data, starts, ends, cased=True), return_index=True, return_inverse=True)
-        if len(self.known) > REMEMBERED_UNITS:
-            self.known.clear()
-        known, names = self.known, keys.tolist()
-        found = list(map(known.get, names))
-        raw = data.tobytes()
-        for k in [k for k, ids in enumerate(found) if ids is None]:
-            text = raw[starts[first[k]]:ends[first[k]]].decode("utf-8", "replace")
-            known[names[k]] = found[k] = np.array(self.encode(text), np.uint32).tobytes()
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        flat, at = np.frombuffer(b"".join(found), np.uint32), np.cumsum(sizes) - sizes
+        _, first, unit = np.unique(hash_spans(data, starts, ends, cased=True), return_index=True, return_inverse=True)
+        flat, sizes = self._encode_units(data, starts[first], ends[first])
+        at = np.cumsum(sizes) - sizes
         counts = sizes[unit]
         upto = np.cumsum(counts)
         ids = flat[np.arange(upto[-1]) + np.repeat(at[unit] - upto + counts, counts)]
         total = np.append(0, upto)[np.searchsorted(starts, offsets)]
         return ids, np.diff(total)
 
-    def special_rows(self, texts: pa.Array) -> dict[int, np.ndarray]:
-        """Ids of the texts that contain a special token's string, as the library gives them."""
-        rows: set[int] = set()
+    def _encode_units(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of units and the number of each. They are encoded in one go, as no token crosses a unit's start."""
+        sizes = ends - starts + 1  # each gets a line end in front, which is a token of its own unless more white space follows
+        upto = np.cumsum(sizes)
+        joined = data[np.maximum(np.arange(upto[-1]) + np.repeat(starts - 1 - upto + sizes, sizes), 0)]
+        joined[upto - sizes] = 0x0A
+        keep = np.ones(len(joined), bool)
+        keep[(upto - sizes)[_WHITE[data[starts]]]] = False  # these have a border already
+        ids = np.array(self.encode(joined[keep].tobytes().decode("utf-8")), np.uint32)
+        bordered = ~_WHITE[data[starts]]
+        ends_at = np.cumsum(ends - starts + bordered)
+        bounds = np.append(0, np.searchsorted(np.cumsum(self.token_bytes[ids]), ends_at) + 1)
+        keep = np.ones(len(ids), bool)
+        keep[bounds[:-1][bordered]] = False
+        return ids[keep], np.diff(bounds) - bordered
+
+    def set_apart(self, texts: pa.Array) -> tuple[pa.Array, dict[int, np.ndarray]]:
+        """The texts without those that must be encoded alone, and the ids of these as the library gives them.
+
+        These hold a special token's string, or begin with white space that could join a unit before it.
+        """
+        found = pc.match_substring_regex(texts, _JOINING)
         for token in self.special:
-            rows.update(np.flatnonzero(pc.match_substring(texts, token).fill_null(False).to_numpy(zero_copy_only=False)).tolist())
-        return {k: np.array(self.library.encode(texts[k].as_py(), add_special_tokens=False).ids, np.uint32) for k in rows}
+            found = pc.or_(found, pc.match_substring(texts, token))
+        rows = np.flatnonzero(found.fill_null(False).to_numpy(zero_copy_only=False)).tolist()
+        alone = {k: np.array(self.library.encode(texts[k].as_py(), add_special_tokens=False).ids, np.uint32) for k in rows}
+        return pc.if_else(found, "", texts) if rows else texts, alone
 
 
 @lru_cache(maxsize=1)
@@ -124,8 +140,8 @@ def _pack(path: str, end_id: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, shard, total = encoder(path), TaskContext.get().partitionId(), 0
         for batch in batches:
-            special = encode.special_rows(batch["text"])
-            for first, last, data, offsets in utf8_runs(batch["text"]):
+            texts, special = encode.set_apart(batch["text"])
+            for first, last, data, offsets in utf8_runs(texts, RUN_BYTES):
                 ids, counts = encode.ids(data, offsets)
                 if own := [k for k in special if first <= k < last]:
                     parts = np.split(ids, np.cumsum(counts)[:-1])
