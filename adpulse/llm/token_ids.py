@@ -81,6 +81,7 @@ class UnitEncoder:
             return np.zeros(0, np.uint32), np.zeros(len(offsets) - 1, np.int64)
         begins = np.zeros(len(data) + 1, bool)
         begins[:-2] = _WHITE[data[:-1]] & _SOLID[data[1:]]
+        begins[offsets[1:] - 1] = False  # what follows belongs to the next text
         begins[offsets] = True
         begins[-1] = False
         starts = np.flatnonzero(begins)
