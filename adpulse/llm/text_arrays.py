@@ -95,12 +95,22 @@ def find_words(data: np.ndarray, offsets: np.ndarray, separators: str) -> tuple[
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, cased: bool = False) -> np.ndarray:
-    """A 64-bit hash of the bytes of each span; equal bytes hash alike wherever they stand."""
+def byte_sums(data: np.ndarray, cased: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Running sums from which span_hashes reads any span of the data; without cased, letters count as lower case."""
     power, inverse = _power_tables(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((_BYTE_VALUE_CASED if cased else _BYTE_VALUE)[data] * power[:-1], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+    return sums, inverse
+
+
+def span_hashes(sums: tuple[np.ndarray, np.ndarray], starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes of each span; equal bytes hash alike wherever they stand."""
+    return mix((sums[0][ends] - sums[0][starts]) * sums[1][starts] + (ends - starts).astype(np.uint64))
+
+
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, cased: bool = False) -> np.ndarray:
+    """span_hashes for data that is read once."""
+    return span_hashes(byte_sums(data, cased), starts, ends)
 
 
 def hash_windows(words: np.ndarray, size: int) -> np.ndarray:
