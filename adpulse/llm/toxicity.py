@@ -1,7 +1,7 @@
 """Toxicity scores from a bidirectional gated recurrent network with attention pooling, trained in numpy.
 
-Each word enters with an embedding of its own and embeddings of its first and last characters, so unseen
-forms of known stems are recognised. Texts are read as overlapping windows; the network runs over every window
+Each word enters with how strongly it, its first characters and its last characters go with toxic texts in the
+training sample, so unseen forms of known stems are recognised. Texts are read as overlapping windows; the network runs over every window
 in both directions, attention weighs the words, and the highest window score is the text's score.
 
 Training takes a bounded sample of labelled texts (see training.py) to the driver; scoring runs on all tasks.
@@ -24,7 +24,7 @@ from adpulse.llm.text_arrays import byte_sums, find_words, span_hashes, utf8_run
 from adpulse.llm.training import PREDICTED_FROM, Adam, best_cut, held_out, labelled_sample, score_at, sigmoid
 
 WINDOW, STRIDE = 24, 20
-BUCKETS, WIDTH, HIDDEN = 1 << 15, 8, 8
+INPUTS, BUCKETS, HIDDEN = 5, 1 << 16, 8
 STEPS, BATCH = 450, 64
 _EMPTY = -12.0
 
@@ -58,15 +58,14 @@ class Network:
     def fresh(table: np.ndarray) -> Network:
         draw = np.random.default_rng(5)
         near = lambda *shape: (draw.normal(size=shape) * 0.3).astype(np.float32)
-        inputs = near(2, WIDTH, 3 * HIDDEN)
+        inputs = near(2, INPUTS, 3 * HIDDEN)
         return Network({"table": table, "in": inputs, "in0": np.zeros((2, 1, 3 * HIDDEN), np.float32),
                         "state": near(2, HIDDEN, 3 * HIDDEN), "look": near(2 * HIDDEN, HIDDEN), "look0": near(HIDDEN),
                         "out": near(2 * HIDDEN), "out0": np.zeros(1, np.float32)}, 0.0)
 
     def gates(self, words: np.ndarray) -> np.ndarray:
         """What each word adds to the gates, per direction."""
-        x = sum(self.w["table"].take(words[:, k], axis=0) for k in range(words.shape[1]))
-        return np.matmul(x, self.w["in"]) + self.w["in0"]
+        return np.matmul(self.w["table"][words], self.w["in"]) + self.w["in0"]
 
     def run(self, gates: np.ndarray, first: np.ndarray, size: np.ndarray, keep: list | None = None) -> np.ndarray:
         """Logit of each window; keep collects what training needs."""
@@ -133,11 +132,7 @@ class Network:
             dh = np.where(on, moved * z, dh) + np.matmul(to_u, w["state"].transpose(0, 2, 1))
         flat = to_gates.reshape(2, -1, 3 * n)
         g["in0"] = flat.sum(axis=1, keepdims=True)
-        x = w["table"][own].sum(axis=1)
-        g["in"] = np.matmul(x.T[None], flat)
-        to_x = np.matmul(flat, w["in"].transpose(0, 2, 1)).sum(axis=0)
-        g["table"] = np.stack([np.bincount(own.ravel(), np.repeat(to_x[:, k], own.shape[1]), len(w["table"]))
-                               for k in range(WIDTH)], axis=1).astype(np.float32)
+        g["in"] = np.matmul(w["table"][own].T[None], flat)
         return g
 
     def text_logits(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -156,15 +151,14 @@ class Network:
 def train(texts: list[str], labels: np.ndarray) -> Network:
     """Fit the network to labelled texts. Of each text, the window that scores highest stands for it."""
     runs = [(word_inputs(data, offsets)) for _, _, data, offsets in utf8_runs(pa.array(texts, pa.large_string()))]
-    kinds = 5
-    table = np.zeros((kinds * BUCKETS, WIDTH), np.float32)
+    table = np.zeros(INPUTS * BUCKETS, np.float32)
     if not 0 < labels.sum() < len(labels):
         return Network(Network.fresh(table).w, 1e3)
     words = np.concatenate([w for w, _ in runs])
     counts = np.concatenate([np.diff(b) for _, b in runs])
     before = np.append(0, np.cumsum(counts))
     owner = np.repeat(np.arange(len(labels)), counts)
-    # Embeddings start from how much more often toxic texts hold the word or its characters.
+    # How much more often toxic texts hold a word or its characters than others do.
     pairs = np.unique(words.astype(np.int64) * len(labels) + owner[:, None])
     held, text = pairs // len(labels), pairs % len(labels)
     toxic, clean = (np.bincount(held, labels[text] == v, len(table)) for v in (1, 0))
@@ -173,15 +167,13 @@ def train(texts: list[str], labels: np.ndarray) -> Network:
     toxic, clean = np.maximum(toxic - 1, 0), np.maximum(clean - 1, 0)
     odds = np.log((toxic + 4 * share) / (clean + 4 * (1 - share)) * (1 - share) / share)
     draw = np.random.default_rng(3)
-    table[:] = draw.normal(size=table.shape) * 0.02
-    table[:, 0] = np.clip(odds, -1, 4) / kinds
+    table[:] = np.clip(odds, -1, 4)
     network = Network.fresh(table)
-    network.w["in"][:, 0] += 0.5
-    adam = Adam(network.w, 0.01, {"table": 0.0005})
+    adam = Adam({k: w for k, w in network.w.items() if k != "table"}, 0.01)
     first, size, upto = windows(before)
     full = np.flatnonzero(np.diff(upto))
     weight = np.where(labels == 1, 0.5 / labels.mean(), 0.5 / (1 - labels.mean()))
-    reach = np.append(0, np.cumsum(table[words, 0].sum(axis=1)))
+    reach = np.append(0, np.cumsum(np.maximum(table[words], 0).sum(axis=1)))
     score = reach[first + size] - reach[first]  # picks the windows of the first round
     for _ in range(-(-STEPS * BATCH // len(full))):
         top = np.maximum.reduceat(score, upto[full])

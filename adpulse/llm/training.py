@@ -35,9 +35,8 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, apart:
 class Adam:
     """Gradient steps for a dict of arrays."""
 
-    def __init__(self, weights: dict[str, np.ndarray], rate: float, own_rates: dict[str, float] | None = None):
-        self.weights, self.steps = weights, 0
-        self.rates = dict.fromkeys(weights, rate) | (own_rates or {})
+    def __init__(self, weights: dict[str, np.ndarray], rate: float):
+        self.weights, self.rate, self.steps = weights, rate, 0
         self.mean = {k: np.zeros_like(w) for k, w in weights.items()}
         self.square = {k: np.zeros_like(w) for k, w in weights.items()}
 
@@ -47,7 +46,7 @@ class Adam:
             self.mean[k] += 0.1 * (g - self.mean[k])
             self.square[k] += 0.01 * (g * g - self.square[k])
             size = np.sqrt(self.square[k] / (1 - 0.99 ** self.steps)) + 1e-6
-            self.weights[k] -= (self.rates[k] * self.mean[k] / (1 - 0.9 ** self.steps) / size).astype(np.float32)
+            self.weights[k] -= (self.rate * self.mean[k] / (1 - 0.9 ** self.steps) / size).astype(np.float32)
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -55,12 +54,12 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def best_cut(logits: np.ndarray, labels: np.ndarray) -> float:
-    """The logit that separates the classes best, each class counting as much as the other."""
+    """The logit that separates the classes with the fewest errors."""
     order = np.argsort(logits)
     x, y = logits[order], labels[order]
     if not 0 < y.sum() < len(y):
         return 0.0
-    gain = np.append(0, np.cumsum((1 - y) / (1 - y).sum() - y / y.sum()))
+    gain = np.append(0, np.cumsum(1 - 2 * y))
     best = np.flatnonzero(gain >= gain.max() - 1e-9)
     edges = np.concatenate([[x[0] - 1], (x[1:] + x[:-1]) / 2, [x[-1] + 1]])
     return float((edges[best[0]] + edges[best[-1]]) / 2)
