@@ -71,7 +71,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 keys = value.view(np.int64)
             lengths = np.where(n > 0, KEYS, 0)
             yield pa.record_batch({
-                "doc_id": batch["doc_id"][first:last], "text_key": batch["text_key"][first:last],
+                "doc_id": batch["doc_id"][first:last], "row_key": batch["row_key"][first:last],
                 "n_shingles": pa.array(n.astype(np.int64)), "set_id": pa.array(ids, mask=n == 0),
                 "keys": pa.ListArray.from_arrays(pa.array(np.append(0, lengths.cumsum()).astype(np.int32)),
                                                  pa.array(keys.ravel()))})
@@ -128,10 +128,13 @@ def _link_cluster(members: np.ndarray, ids: np.ndarray, counts: np.ndarray, sets
 
 
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, component_id) for every row; component_id is the smallest id its links reach."""
-    keyed = documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    """(doc_id, n_shingles, component_id) for every row; component_id is the smallest id its links reach.
+
+    row_key names the row by its id and text, first_key the first row of its group.
+    """
+    keyed = documents.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), "text")
     described = stage(keyed.mapInArrow(
-        _describe, "doc_id long, text_key long, n_shingles long, set_id long, keys array<long>"), "shingle-sets")
+        _describe, "doc_id long, row_key long, n_shingles long, set_id long, keys array<long>"), "shingle-sets")
 
     # One representative row per distinct set, and the sets that share a key with another set.
     with_words = described.where("set_id is not null")
@@ -139,7 +142,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     shared = keys.groupBy("key").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last")).where("first < last")
     candidates = keys.join(shared, "key").select("set_id", "first").where("set_id != first")
     clusters = connected_components(candidates, "set_id", "first").toDF("set_id", "cluster")
-    sets = with_words.groupBy("set_id").agg(F.min(F.struct("doc_id", "text_key")).alias("row"),
+    sets = with_words.groupBy("set_id").agg(F.min(F.struct("doc_id", "row_key")).alias("row"),
                                             F.min("n_shingles").alias("n_shingles"))
     clustered = stage(sets.join(clusters, "set_id"), "candidate-sets")
 
@@ -152,34 +155,31 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     placed = (clustered.join(sizes, "cluster")
               .withColumn("other", F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
                   F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: k != block))))
-              .select("cluster", F.col("row.doc_id").alias("doc_id"), F.col("row.text_key").alias("text_key"),
+              .select("cluster", "row.row_key",
                       F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("cluster"), F.lit(packs))).otherwise(
                           F.xxhash64("cluster", F.least("other", block), F.greatest("other", block))).alias("place")))
-    links = (keyed.hint("shuffle_merge").join(
-        placed.withColumnRenamed("doc_id", "id").withColumnRenamed("text_key", "its_key"),
-        F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("its_key")))
-        .select("place", "cluster", "text").groupBy("place").applyInArrow(_links_in_block, "a long, b long"))
+    links = (keyed.select("row_key", "text").join(placed, "row_key").select("place", "cluster", "text")
+             .groupBy("place").applyInArrow(_links_in_block, "a long, b long"))
     groups = connected_components(links, "a", "b").toDF("set_id", "component")
 
-    found = sets.join(groups, "set_id", "left").select(
-        "set_id", F.coalesce("component", "set_id").alias("component"), F.col("row.doc_id").alias("doc_id"))
-    smallest = found.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = found.join(smallest, "component").select("set_id", "component_id")
+    found = sets.join(groups, "set_id", "left").select("set_id", F.coalesce("component", "set_id").alias("component"), "row")
+    first = found.groupBy("component").agg(F.min("row").alias("first"))
+    named = found.join(first, "component").select("set_id", "first")
     return described.join(named, "set_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        "doc_id", "n_shingles", F.coalesce("first.doc_id", "doc_id").alias("component_id"), "row_key",
+        F.coalesce("first.row_key", "row_key").alias("first_key"))
 
 
 def keep_one_per_group(documents: DataFrame) -> DataFrame:
-    """The documents without near copies: of each group the row with the smallest id stays.
+    """The documents without near copies: of each group the row with the smallest id stays, once.
 
-    Texts without words stay. Rows without an id belong to the group of their text like any other.
+    Texts without words have no near copies and stay; of rows that are equal in id and text one stays.
     """
-    groups = near_duplicate_groups(documents)
-    columns = documents.columns
-    first = groups.where("n_shingles = 0 or doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    return documents.join(first, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").select(*columns)
+    kept = near_duplicate_groups(documents).where("row_key = first_key").select("row_key").distinct()
+    return (documents.withColumn("row_key", F.xxhash64("doc_id", "text")).join(kept, "row_key", "left_semi")
+            .dropDuplicates(["row_key"]).select(*documents.columns))
 
 
 def corpus_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of the whole documents table."""
-    return near_duplicate_groups(read_corpus(spark, folder))
+    return near_duplicate_groups(read_corpus(spark, folder)).select("doc_id", "n_shingles", "component_id")

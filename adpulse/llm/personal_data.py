@@ -152,5 +152,6 @@ def corpus_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     found = find_personal_data(read_corpus(spark, folder))
     names = F.array(*map(F.lit, KINDS))
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
-    counts = [F.size(F.filter("exact", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(KINDS[:4])]
+    of_kind = lambda kind: F.size(F.filter("exact", lambda s: s["kind"] == kind)).cast("long")
+    counts = [of_kind(kind).alias(f"n_{name}") for kind, name in enumerate(KINDS[:4])]
     return found.select("doc_id", *counts, F.sha2(listed(F.col("exact")), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))

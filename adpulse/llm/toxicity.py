@@ -26,6 +26,7 @@ from adpulse.llm.training import PREDICTED_FROM, Adam, best_cut, held_out, label
 WINDOW, STRIDE = 24, 20
 INPUTS, BUCKETS, HIDDEN = 5, 1 << 16, 8
 STEPS, BATCH = 450, 64
+RUN_BYTES = 1_000_000
 _EMPTY = -12.0
 
 
@@ -197,17 +198,15 @@ def _score(weights: dict[str, np.ndarray], cut: float) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network = Network(weights, cut)
         for batch in batches:
-            for first, last, data, offsets in utf8_runs(batch["text"], 1_000_000):
+            for first, last, data, offsets in utf8_runs(batch["text"], RUN_BYTES):
                 scores = score_at(network.text_logits(data, offsets).astype(np.float64), cut)
-                rest = {c: batch[c][first:last] for c in batch.schema.names}
-                yield pa.record_batch(rest | {"score": pa.array(scores)})
+                yield pa.record_batch({"doc_id": batch["doc_id"][first:last], "score": pa.array(scores)})
     return run
 
 
 def score_toxicity(documents: DataFrame, network: Network) -> DataFrame:
-    """The rows of documents with a score from 0 to 1; every whole text is read."""
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema)
-    return documents.mapInArrow(_score(network.w, network.cut), f"{schema}, score double")
+    """(doc_id, score) of every row, from 0 to 1; every whole text is read."""
+    return documents.select("doc_id", "text").mapInArrow(_score(network.w, network.cut), "doc_id long, score double")
 
 
 def fit_on_corpus(documents: DataFrame, labels: DataFrame) -> Network:
@@ -215,15 +214,23 @@ def fit_on_corpus(documents: DataFrame, labels: DataFrame) -> Network:
     return train(*labelled_sample(documents, labels, "toxic", held_out(4, 2)))
 
 
-def remove_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that score below PREDICTED_FROM, with their columns as they were."""
-    own = documents.select(F.struct(*documents.columns).alias("row"), "text")
-    return score_toxicity(own, fit_on_corpus(documents, labels)).where(F.col("score") < PREDICTED_FROM).select("row.*")
+def remove_toxic(documents: DataFrame, labels: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
+    """The documents that score below PREDICTED_FROM. labelled holds the texts to learn from, if not documents."""
+    network = fit_on_corpus(documents if labelled is None else labelled, labels)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = Network(network.w, network.cut)
+        for batch in batches:
+            for first, last, data, offsets in utf8_runs(batch["text"], RUN_BYTES):
+                keep = score_at(own.text_logits(data, offsets).astype(np.float64), own.cut) < PREDICTED_FROM
+                yield batch[first:last].filter(pa.array(keep))
+
+    return documents.mapInArrow(run, documents.schema)
 
 
 def corpus_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of the whole documents table."""
-    documents = read_corpus(spark, folder).select("doc_id", "text")
+    documents = read_corpus(spark, folder)
     scored = score_toxicity(documents, fit_on_corpus(documents, read_corpus(spark, folder, "labels")))
     return scored.select("doc_id", held_out(4, 2).alias("held_out"), "score",
                          (F.col("score") >= PREDICTED_FROM).cast("int").alias("predicted"))
