@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adpulse.llm.key_filter import key_bits, may_match
 from adpulse.llm.staging import read_corpus, stage
 from adpulse.llm.text_arrays import find_words, hash_spans, hash_windows, mix, utf8_runs
 
@@ -27,8 +28,6 @@ WINDOW = GUARANTEED - GRAM + 1
 SIDE = GUARANTEED - GRAM
 #: A fingerprint travels with the words from SIDE before it to SIDE after it.
 CONTEXT = 2 * SIDE + GRAM
-#: Bits of the fixed-size filter that keeps fingerprints of no benchmark item from leaving their task.
-FILTER_BITS = 1 << 20
 CONTAMINATED_SHARE = 20  # one word in so many
 
 _MATCH = "struct<print:long,at:int,size:int,context:binary>"
@@ -63,7 +62,7 @@ def whole_matches(words: np.ndarray, before: np.ndarray, size: int) -> tuple[np.
 def _describe(sizes: list[int], items: bool, bits: np.ndarray | None) -> Callable:
     """Word count and fingerprints of texts: of items all, of documents those that pass the filter."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        allowed = None if bits is None else np.unpackbits(bits.view(np.uint8), bitorder="little").view(bool)
+        allowed = None if bits is None else may_match(bits)
         for batch in batches:
             for first, last, data, offsets in utf8_runs(batch["text"]):
                 starts, ends, before = find_words(data, offsets, "alphanumeric")
@@ -79,7 +78,7 @@ def _describe(sizes: list[int], items: bool, bits: np.ndarray | None) -> Callabl
                 at, prints = (np.concatenate([x[k] for x in found]) for k in (0, 1))
                 size = np.concatenate([np.full(len(x[0]), x[2], np.int32) for x in found])
                 if allowed is not None:
-                    keep = allowed[(prints % np.uint64(FILTER_BITS)).astype(np.int64)]
+                    keep = allowed(prints)
                     at, prints, size = at[keep], prints[keep], size[keep]
                 owner = np.searchsorted(before, at, "right") - 1
                 order = np.argsort(owner, kind="stable")
@@ -126,11 +125,7 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     sizes = [r[0] for r in prints.where(F.col("n_words").between(1, GUARANTEED - 1)).select("n_words").distinct().collect()]
     prints = prints.select("item_id", F.inline("matches"))
 
-    bits = np.zeros(FILTER_BITS // 64, np.int64)
-    bit = F.pmod(F.col("print"), F.lit(FILTER_BITS)).cast("int")
-    for word, value in (prints.groupBy((bit / 64).cast("int")).agg(F.expr(
-            f"bit_or(shiftleft(1L, cast(pmod(print, {FILTER_BITS}) as int) % 64))")).collect()):
-        bits[word] = value
+    bits = key_bits(prints, "print")
 
     keyed = documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     described = stage(keyed.mapInArrow(_describe(sorted(sizes), False, bits),

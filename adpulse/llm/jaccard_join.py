@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.llm.components import connected_components
+from adpulse.llm.key_filter import key_bits, only_matching
 from adpulse.llm.staging import read_corpus, stage
 from adpulse.llm.text_arrays import distinct_per_text, find_words, hash_spans, mix, text_shingles, utf8_runs
 
@@ -104,26 +105,35 @@ def _links_in_block(table: pa.Table) -> pa.Table:
 
 def _link_cluster(members: np.ndarray, ids: np.ndarray, counts: np.ndarray, sets: list[np.ndarray],
                   firsts: np.ndarray) -> list[tuple[int, int]]:
+    """Links among the texts of one cluster: each text is held against all behind it at once."""
     group = np.arange(len(members))  # the connected group of each member so far
-    orders, sizes = firsts[members], counts[members]
+    sizes, own = counts[members], ids[members]
+    orders = np.ascontiguousarray((firsts[members] & np.uint32(0xFFFF)).astype(np.uint16).T)
+    vocabulary, tokens = np.unique(np.concatenate([sets[k] for k in members]), return_inverse=True)
+    ends = np.cumsum(sizes)
+    marked = np.zeros(len(vocabulary), np.uint8)
     found = []
     for i in range(len(members) - 1):
-        rest = np.flatnonzero(group[i + 1:] != group[i]) + i + 1
-        small, large = np.minimum(sizes[rest], sizes[i]), np.maximum(sizes[rest], sizes[i])
-        rest = rest[100 * small >= SIMILAR_PERCENT * large]
-        agree = (orders[rest] == orders[i]).sum(axis=1)
-        keep = agree >= AGREEING_ORDERS
-        for j in rest[keep][np.argsort(-agree[keep], kind="stable")]:
-            if group[i] == group[j]:
-                continue
-            x, y = sets[members[i]], sets[members[j]]
-            if len(y) > len(x):
-                x, y = y, x
-            at = np.searchsorted(x, y)
-            both = int((x[np.minimum(at, len(x) - 1)] == y).sum())
-            if 100 * both >= SIMILAR_PERCENT * (len(x) + len(y) - both):
+        small, large = np.minimum(sizes[i + 1:], sizes[i]), np.maximum(sizes[i + 1:], sizes[i])
+        rest = (group[i + 1:] != group[i]) & (100 * small >= SIMILAR_PERCENT * large)
+        if not rest.any():
+            continue
+        rest &= (orders[:, i + 1:] == orders[:, i:i + 1]).sum(axis=0, dtype=np.uint8) >= AGREEING_ORDERS
+        rest = np.flatnonzero(rest) + i + 1
+        if not len(rest):
+            continue
+        mine = tokens[ends[i] - sizes[i]:ends[i]]
+        marked[mine] = 1
+        if len(rest) * 4 > len(members) - i:
+            reach = tokens[ends[i]:]
+            both = np.add.reduceat(marked[reach], ends[i:-1] - ends[i], dtype=np.int64)[rest - i - 1]
+        else:
+            both = np.array([np.count_nonzero(marked[tokens[ends[j] - sizes[j]:ends[j]]]) for j in rest])
+        marked[mine] = 0
+        for j in rest[100 * both >= SIMILAR_PERCENT * (sizes[i] + sizes[rest] - both)]:
+            if group[j] != group[i]:
                 group[group == group[j]] = group[i]
-                found.append((int(ids[members[i]]), int(ids[members[j]])))
+                found.append((int(own[i]), int(own[j])))
     return found
 
 
@@ -158,7 +168,8 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
               .select("cluster", "row.row_key",
                       F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("cluster"), F.lit(packs))).otherwise(
                           F.xxhash64("cluster", F.least("other", block), F.greatest("other", block))).alias("place")))
-    links = (keyed.select("row_key", "text").join(placed, "row_key").select("place", "cluster", "text")
+    texts = only_matching(keyed.select("row_key", "text"), "row_key", key_bits(clustered, "row.row_key"))
+    links = (texts.join(placed, "row_key").select("place", "cluster", "text")
              .groupBy("place").applyInArrow(_links_in_block, "a long, b long"))
     groups = connected_components(links, "a", "b").toDF("set_id", "component")
 
