@@ -35,8 +35,8 @@ def _selectors(values: np.ndarray) -> np.ndarray:
         if n not in widest:
             half = 1 << (n - 1).bit_length() - 1
             a = most(half)
-            b = np.zeros_like(a)
-            b[:len(a) - (n - half)] = a[n - half:]
+            b, shift = np.zeros_like(a), min(n - half, len(a))
+            b[:len(a) - shift] = a[shift:]
             widest[n] = np.maximum(a, b)
         return widest[n]
 

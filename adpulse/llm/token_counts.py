@@ -30,7 +30,7 @@ from adpulse.llm.token_ids import UnitEncoder, vocabulary_path
 LIMIT = 1024
 CHUNK = 64
 #: Transitions and counted pieces that a worker keeps; beyond it starts anew.
-KEPT_TRANSITIONS, KEPT_PIECES = 1_000_000, 700_000
+KEPT_TRANSITIONS, KEPT_PIECES = 400_000, 300_000
 
 # States of the cutting automaton: what the current piece is so far.
 FRESH, LETTERS, DIGITS, OTHERS, WHITE, GLUE, ONE_LETTER, TWO_LETTERS = range(8)
