@@ -136,14 +136,21 @@ class Network:
         g["in"] = np.matmul(w["table"][own].T[None], flat)
         return g
 
+    def window_logits(self, words: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
+        """Logits of windows in ascending order, some thousand at a time."""
+        out = np.zeros(len(first), np.float32)
+        for k in range(0, len(first), 4096):
+            at, to = first[k], first[k:k + 4096][-1] + WINDOW
+            out[k:k + 4096] = self.run(self.gates(words[at:to]), first[k:k + 4096] - at, size[k:k + 4096])
+        return out
+
     def text_logits(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Highest window logit of each text of a run."""
         words, before = word_inputs(data, offsets)
         out = np.full(len(offsets) - 1, _EMPTY, np.float32)
         if len(words):
             first, size, upto = windows(before)
-            gates = self.gates(words)
-            logits = np.concatenate([self.run(gates, first[k:k + 4096], size[k:k + 4096]) for k in range(0, len(first), 4096)])
+            logits = self.window_logits(words, first, size)
             full = np.flatnonzero(np.diff(upto))
             out[full] = np.maximum.reduceat(logits, upto[full])
         return out
@@ -160,9 +167,11 @@ def train(texts: list[str], labels: np.ndarray) -> Network:
     before = np.append(0, np.cumsum(counts))
     owner = np.repeat(np.arange(len(labels)), counts)
     # How much more often toxic texts hold a word or its characters than others do.
-    pairs = np.unique(words.astype(np.int64) * len(labels) + owner[:, None])
-    held, text = pairs // len(labels), pairs % len(labels)
-    toxic, clean = (np.bincount(held, labels[text] == v, len(table)) for v in (1, 0))
+    toxic, clean = np.zeros(len(table)), np.zeros(len(table))
+    for k in range(INPUTS):
+        held, text = np.divmod(np.unique(words[:, k].astype(np.int64) * len(labels) + owner), len(labels))
+        toxic += np.bincount(held, labels[text], len(table))
+        clean += np.bincount(held, 1 - labels[text], len(table))
     # One text of each count is left out, else a word that only one text holds would give away its label.
     share = labels.mean()
     toxic, clean = np.maximum(toxic - 1, 0), np.maximum(clean - 1, 0)
@@ -186,8 +195,7 @@ def train(texts: list[str], labels: np.ndarray) -> Network:
             part = order[k:k + BATCH]
             y, c = labels[text_of[part]], weight[text_of[part]]
             adam.step(network.slopes(words, first[best[part]], size[best[part]], lambda x: c * (sigmoid(x) - y) / len(y)))
-        gates = network.gates(words)
-        score = np.concatenate([network.run(gates, first[k:k + 4096], size[k:k + 4096]) for k in range(0, len(first), 4096)])
+        score = network.window_logits(words, first, size)
     logits = np.full(len(labels), _EMPTY)
     logits[full] = np.maximum.reduceat(score, upto[full])
     network.cut = best_cut(logits, labels)

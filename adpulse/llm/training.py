@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 #: A label is predicted from this score on.
 PREDICTED_FROM = 0.3
 #: Labelled texts of each class that a classifier learns from, at most. Which ones is drawn by hash.
-SAMPLE_PER_CLASS = 2_500
-#: Bytes of a text that training looks at; scoring always reads whole texts.
-SAMPLE_CHARS = 20_000
+SAMPLE_PER_CLASS = 1_500
+#: Characters of a text that training looks at; scoring always reads whole texts.
+SAMPLE_CHARS = 10_000
 
 
 def held_out(parts: int, part: int) -> Column:
