@@ -15,15 +15,21 @@ HOUR_MS = 3_600_000
 DAY_MS = 86_400_000
 
 _EPOCH_NTZ = "1970-01-01 00:00:00"
+# Years 1 to 9999: other times have no timestamp and would stop a run, so they count as null.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _representable(ms: Column | str) -> Column:
+    return F.when(_col(ms).between(FIRST_MS, LAST_MS), _col(ms))
+
+
 def event_time(ms: Column | str) -> Column:
-    """Epoch milliseconds as an instant (TIMESTAMP), null stays null."""
-    return F.timestamp_millis(_col(ms))
+    """Epoch milliseconds as an instant (TIMESTAMP); null and unrepresentable times give null."""
+    return F.timestamp_millis(_representable(ms))
 
 
 def epoch_ms_to_ntz(ms: Column | str) -> Column:
@@ -31,12 +37,12 @@ def epoch_ms_to_ntz(ms: Column | str) -> Column:
 
     Independent of the session time zone, unlike casting an instant.
     """
-    return F.timestamp_add("MILLISECOND", _col(ms), F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))
+    return F.timestamp_add("MILLISECOND", _representable(ms), F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))
 
 
 def floor_ms(ms: Column | str, size_ms: int) -> Column:
     """Start, in epoch milliseconds, of the aligned interval holding ``ms``."""
-    ms = _col(ms)
+    ms = _representable(ms)
     return ms - F.pmod(ms, F.lit(size_ms))
 
 
@@ -55,6 +61,13 @@ def utc_day(ms: Column | str) -> Column:
     return epoch_ms_to_ntz(ms).cast("date")
 
 
+def trunc_wall_clock(time: Column | str, grain: str) -> Column:
+    """Start of the minute or hour of a TIMESTAMP_NTZ, in any session time zone."""
+    t = _col(time)
+    minute = {"minute": F.minute(t), "hour": F.lit(0)}[grain]
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.day(t), F.hour(t), minute, F.lit(0))
+
+
 def guarded_ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """numerator / denominator as an unrounded double, 0.0 when the denominator is 0."""
     num, den = _col(numerator), _col(denominator)

@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.functions import guarded_ratio
+from adpulse.functions.columns import trunc_wall_clock
 from adpulse.operators.cleaning import dedupe_stored_ctr, dedupe_stored_engagement
 from adpulse.operators.metrics import CTR_BY_CAMPAIGN_SQL, ENGAGEMENT_BY_DEVICE_SQL
 
 
 def ctr_over_time(stored_ctr: DataFrame, grain: str = "minute") -> DataFrame:
     """CTR per campaign and grain interval, from summed counts (never averaged ratios)."""
-    sums = (stored_ctr.groupBy("campaign_id", F.date_trunc(grain, "window_start").alias("window_start"))
+    sums = (stored_ctr.groupBy("campaign_id", trunc_wall_clock("window_start", grain).alias("window_start"))
             .agg(F.sum("impressions").cast("long").alias("impressions"),
                  F.sum("clicks").cast("long").alias("clicks")))
     return sums.withColumn("ctr", guarded_ratio("clicks", "impressions"))
@@ -31,13 +32,13 @@ def impressions_per_device(stored_engagement: DataFrame) -> DataFrame:
 
 
 def click_trend(stored_engagement: DataFrame, grain: str = "minute") -> DataFrame:
-    return (stored_engagement.groupBy(F.date_trunc(grain, "window_start").alias("window_start"))
+    return (stored_engagement.groupBy(trunc_wall_clock("window_start", grain).alias("window_start"))
             .agg(F.sum("clicks").cast("long").alias("clicks")))
 
 
 def rollup_ctr_hourly(stored_ctr: DataFrame) -> DataFrame:
     """Hourly campaign rows from the de-duplicated per-minute rows."""
-    hour = F.date_trunc("hour", "window_start")
+    hour = trunc_wall_clock("window_start", "hour")
     rolled = (dedupe_stored_ctr(stored_ctr)
               .groupBy("campaign_id", hour.alias("window_start"))
               .agg(F.count(F.lit(1)).alias("minutes"),

@@ -50,18 +50,17 @@ def _target_type(kind: str) -> str:
 def classify(records: DataFrame, fields: dict[str, str]) -> DataFrame:
     """Add ``_reason`` (NULL when valid) and the decoded fields to each record."""
     text = F.col("value").cast("string")
-    variant = F.try_parse_json(text)
+    # The parser stops after the first value. Only one whole value still parses inside an array and as a field.
+    single = (F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+              & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull())
+    variant = F.when(single, F.try_parse_json(text))
     all_typed = F.lit(True)
     for name, kind in fields.items():
         all_typed = all_typed & _field_ok(F.col("_v"), name, kind)
     reason = (
         F.when(F.col("value").isNull(), F.lit("null_value"))
         .when(~F.is_valid_utf8(text), F.lit("not_utf8"))
-        .when(F.col("_v").isNull() | ~F.schema_of_variant(F.col("_v")).startswith("OBJECT")
-              # The parser stops after the first value; text after the object's
-              # closing brace means the value is not one JSON object.
-              | ~text.rlike(r"\}[ \t\r\n]*\z"),
-              F.lit("not_json"))
+        .when(F.col("_v").isNull() | ~F.schema_of_variant(F.col("_v")).startswith("OBJECT"), F.lit("not_json"))
         .when(~all_typed, F.lit("wrong_type"))
     )
     decoded = [

@@ -111,13 +111,44 @@ def test_bound_gap_lists_only_changed_windows(events):
 
 
 def test_single_clicked_impression_gives_one_full_ctr_row(spark):
-    # Made-up pair: one impression and its click 5 s later.
+    # Made up for this test: an impression at 10:01:10.250 on 2 March 2026, clicked 3.1 s later.
     imps = spark.createDataFrame(
-        [("imp-1", "user-1", "camp-456", "ad-1", "mobile", "chrome", 1647890123456, 0.2)], schemas.IMPRESSIONS)
-    clicks = spark.createDataFrame([("click-1", "imp-1", "user-1", 1647890128456)], schemas.CLICKS)
+        [("view-a", "user-31", "spring-sale", "ad-7", "tablet", "firefox", 1772445670250, 0.35)], schemas.IMPRESSIONS)
+    clicks = spark.createDataFrame([("tap-a", "view-a", "user-31", 1772445673350)], schemas.CLICKS)
     (row,) = metrics.ctr_by_campaign(imps, clicks).collect()
     assert (row.window_start, row.window_end, row.impressions, row.clicks, row.ctr) == (
-        datetime(2022, 3, 21, 19, 15), datetime(2022, 3, 21, 19, 16), 1, 1, 1.0)
+        datetime(2026, 3, 2, 10, 1), datetime(2026, 3, 2, 10, 2), 1, 1, 1.0)
+
+
+def test_unrepresentable_times_leave_other_rows_right(spark):
+    far = (1 << 63) - 1
+    imps = spark.createDataFrame([(f"i{k}", "u", "c", "a", "d", "b", t, 0.1) for k, t in enumerate((60_000, far, -far))], schemas.IMPRESSIONS)
+    clicks = spark.createDataFrame([("k", "i0", "u", 61_000), ("l", "i1", "u", far)], schemas.CLICKS)
+    rows = {r.window_start: (r.impressions, r.clicks) for r in metrics.ctr_by_campaign(imps, clicks).collect()}
+    assert rows[datetime(1970, 1, 1, 0, 1)] == (1, 1)
+
+
+def test_stored_reports_keep_wall_clock_times_in_any_zone(spark):
+    from adpulse.operators import stored
+    rows = spark.sql("SELECT 'c' campaign_id, t window_start, 1L impressions, 1L clicks FROM VALUES "
+                     "(TIMESTAMP_NTZ'2026-03-08 02:30:00'), (TIMESTAMP_NTZ'2026-03-08 03:30:00') v(t)")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        out = stored.ctr_over_time(rows)
+        assert dict(out.dtypes)["window_start"] == "timestamp_ntz"
+        assert sorted(r.window_start.hour for r in out.collect()) == [2, 3]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_shared_folder_must_be_named(monkeypatch):
+    from types import SimpleNamespace
+
+    from adpulse import session
+    monkeypatch.delenv(session.CHECKPOINT_DIR_VARIABLE, raising=False)
+    bare = SimpleNamespace(conf=SimpleNamespace(get=lambda *a: None), sparkContext=SimpleNamespace(getCheckpointDir=lambda: None))
+    with pytest.raises(ValueError):
+        session.checkpoint_root(bare)
 
 
 def test_conform_renames_and_casts_by_position(spark):

@@ -35,6 +35,8 @@ CASES = [
     (b"[1,2]", "not_json"),
     (b'"just text"', "not_json"),
     (b'{"click_id":"a"} trailing', "not_json"),
+    (b'{"click_id":"a"}{"click_id":"b"}', "not_json"),
+    (b'{"click_id":"a"} junk }', "not_json"),
     (b'{"click_id":"a"}\n', None),                       # trailing white space is fine
     (b'{"click_id":7}', "wrong_type"),                      # a number is not a string
     (b'{"event_timestamp":"12"}', "wrong_type"),            # a quoted number is not an integer
