@@ -68,19 +68,17 @@ def ctr_history_model(periods: DataFrame) -> DataFrame:
         F.coalesce(F.sum("clicks").over(before), F.lit(0)).cast("long").alias("prior_clicks"))
 
 
-MIN_PRIOR_IMPRESSIONS = 100
-
-
-def score_periods(with_history: DataFrame, min_prior_impressions: int = MIN_PRIOR_IMPRESSIONS) -> DataFrame:
+def score_periods(with_history: DataFrame) -> DataFrame:
     """Score each period against the CTR learned from earlier periods.
 
-    Periods with too little history or too few expected clicks are scored
-    but never flagged.
+    The variance is that of the period's clicks plus that of the learned CTR,
+    so a short history weakens the score instead of removing it. Periods with
+    too few expected clicks are scored but never flagged.
     """
     prior_ctr = F.try_divide(F.col("prior_clicks"), F.col("prior_impressions"))
-    expected = F.when(F.col("prior_impressions") >= min_prior_impressions,
-                      F.col("impressions") * prior_ctr)
-    z = (F.col("clicks") - F.col("expected_clicks")) / F.sqrt("expected_clicks")
+    expected = F.col("impressions") * prior_ctr
+    spread = F.sqrt(F.col("expected_clicks") * (1 + F.col("impressions") / F.col("prior_impressions")))
+    z = (F.col("clicks") - F.col("expected_clicks")) / spread
     scored = (with_history
               .withColumn("expected_clicks", expected)
               .withColumn("z", F.when(F.col("expected_clicks") > 0, z)))
@@ -126,13 +124,15 @@ h AS (
   FROM p
   WINDOW w AS (PARTITION BY campaign_id ORDER BY period_start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 ), e AS (
-  SELECT *, CASE WHEN prior_impressions >= {MIN_PRIOR_IMPRESSIONS}
+  SELECT *, CASE WHEN prior_impressions > 0
                  THEN impressions * (prior_clicks::DOUBLE / prior_impressions) END AS expected_clicks
   FROM h
+), s AS (
+  SELECT *, CASE WHEN expected_clicks > 0 THEN (clicks - expected_clicks)
+                 / sqrt(expected_clicks * (1 + impressions::DOUBLE / prior_impressions)) END AS z
+  FROM e
 )
-SELECT campaign_id, period_start, impressions, clicks, prior_impressions, prior_clicks, expected_clicks,
-       CASE WHEN expected_clicks > 0 THEN (clicks - expected_clicks) / sqrt(expected_clicks) END AS z,
-       coalesce(expected_clicks >= {MIN_EXPECTED_CLICKS}
-                AND abs((clicks - expected_clicks) / sqrt(expected_clicks)) >= {Z_THRESHOLD}, false) AS anomalous
-FROM e
+SELECT campaign_id, period_start, impressions, clicks, prior_impressions, prior_clicks, expected_clicks, z,
+       coalesce(expected_clicks >= {MIN_EXPECTED_CLICKS} AND abs(z) >= {Z_THRESHOLD}, false) AS anomalous
+FROM s
 """

@@ -21,7 +21,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from adpulse.operators.anomalies import MIN_EXPECTED_CLICKS, MIN_PRIOR_IMPRESSIONS, Z_THRESHOLD
+from adpulse.operators.anomalies import MIN_EXPECTED_CLICKS, Z_THRESHOLD
 
 SCORE_SCHEMA = ("campaign_id string, period_start timestamp_ntz, impressions long, clicks long, "
                 "prior_impressions long, prior_clicks long, expected_clicks double, z double, "
@@ -36,10 +36,9 @@ def _score(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> It
     clicks = rows["clicks"].to_numpy(dtype="int64")
     before_i = prior_i + np.concatenate([[0], np.cumsum(imps)[:-1]])
     before_c = prior_c + np.concatenate([[0], np.cumsum(clicks)[:-1]])
-    rate = np.divide(before_c, before_i, out=np.zeros(len(rows)), where=before_i > 0)
-    expected = np.where(before_i >= MIN_PRIOR_IMPRESSIONS, imps * rate, np.nan)
     with np.errstate(divide="ignore", invalid="ignore"):
-        z = np.where(expected > 0, (clicks - expected) / np.sqrt(expected), np.nan)
+        expected = np.where(before_i > 0, imps * (before_c / before_i), np.nan)
+        z = np.where(expected > 0, (clicks - expected) / np.sqrt(expected * (1 + imps / before_i)), np.nan)
     flagged = (expected >= MIN_EXPECTED_CLICKS) & (np.abs(z) >= Z_THRESHOLD)
     state.update((int(prior_i + imps.sum()), int(prior_c + clicks.sum())))
     yield pd.DataFrame({
