@@ -9,10 +9,12 @@ key with the cleaning operators.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.functions import guarded_ratio
+from adpulse.functions import MINUTE_MS, guarded_ratio
 from adpulse.functions.columns import trunc_wall_clock
 from adpulse.operators.cleaning import dedupe_stored_ctr, dedupe_stored_engagement
 from adpulse.operators.metrics import CTR_BY_CAMPAIGN_SQL, ENGAGEMENT_BY_DEVICE_SQL
@@ -73,6 +75,15 @@ def _on_campaign_window(left: DataFrame, right: DataFrame, how: str) -> DataFram
     return left.join(r, cond, how)
 
 
+def impressions_in_stored_range(imps: DataFrame, stored_ctr: DataFrame) -> DataFrame:
+    """Impressions of the time range the stored table spans; Parquet statistics skip the files outside it."""
+    lo, hi = stored_ctr.agg(F.min("window_start"), F.max("window_start")).first()
+    if lo is None:
+        return imps.limit(0)
+    first, last = ((t - datetime(1970, 1, 1)) // timedelta(milliseconds=1) for t in (lo, hi))
+    return imps.where((F.col("event_timestamp") >= first) & (F.col("event_timestamp") < last + MINUTE_MS))
+
+
 def stored_vs_recomputed(stored_ctr: DataFrame, recomputed: DataFrame) -> DataFrame:
     """Keys in both tables whose impressions or clicks differ."""
     s = dedupe_stored_ctr(stored_ctr).select(

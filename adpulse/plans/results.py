@@ -64,25 +64,28 @@ def stored_in_range(stored: DataFrame, rows: DataFrame, time_col: str = "window_
 
 
 def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The table at ``path``, or no rows when nothing was written there yet; other errors are raised."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
-def write_table(spark: SparkSession, df: DataFrame, path: str) -> None:
-    """Replace the table at ``path`` with ``df``, which may read from ``path`` itself."""
-    checkpoint_root(spark)
-    df.checkpoint(eager=True).write.mode("overwrite").parquet(path)
-
-
 def merge_into_table(spark: SparkSession, computed: DataFrame, keys: list[str], schema,
                      source: str, target: str | None = None) -> DataFrame:
     """Upsert ``computed`` into the table at ``source`` and write it to ``target``
-    (in place when ``target`` is omitted); returns the table as written."""
+    (in place when ``target`` is omitted); returns the table as written.
+
+    The computed rows serve both as keys and as rows, so they are saved once first.
+    """
+    checkpoint_root(spark)
+    merged = upsert_rows(read_or_empty(spark, source, schema), computed.checkpoint(), keys)
+    if target in (None, source):
+        merged = merged.checkpoint()  # the write below replaces the files it would read
     target = target or source
-    merged = upsert_rows(read_or_empty(spark, source, schema), computed, keys)
-    write_table(spark, merged, target)
+    merged.write.mode("overwrite").parquet(target)
     return spark.read.schema(schema).parquet(target)
 
 

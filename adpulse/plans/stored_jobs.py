@@ -56,12 +56,17 @@ def _recomputed_ctr(spark: SparkSession, base: str) -> DataFrame:
     return metrics.ctr_by_campaign(read_impressions(spark, base), read_clicks(spark, base))
 
 
+def _recomputed_stored_range(spark: SparkSession, base: str) -> DataFrame:
+    imps = stored.impressions_in_stored_range(read_impressions(spark, base), _stored_ctr(spark, base))
+    return metrics.ctr_by_campaign(imps, read_clicks(spark, base))
+
+
 def stored_ctr_differences(spark: SparkSession, base: str) -> DataFrame:
-    return stored.stored_vs_recomputed(_stored_ctr(spark, base), _recomputed_ctr(spark, base))
+    return stored.stored_vs_recomputed(_stored_ctr(spark, base), _recomputed_stored_range(spark, base))
 
 
 def stored_ctr_gaps(spark: SparkSession, base: str) -> DataFrame:
-    return stored.missing_windows(_stored_ctr(spark, base), _recomputed_ctr(spark, base))
+    return stored.missing_windows(_stored_ctr(spark, base), _recomputed_stored_range(spark, base))
 
 
 def stored_results_long(spark: SparkSession, base: str) -> DataFrame:

@@ -48,3 +48,17 @@ def register_table(spark: SparkSession, name: str, df: DataFrame, replace: bool
         return False
     df.createOrReplaceTempView(name)
     return True
+
+
+def register_stored_table(spark: SparkSession, name: str, path: str, replace: bool = False) -> bool:
+    """Name the Parquet table at ``path`` for SQL; each query reads the files it has by then.
+
+    Existing definitions are kept unless ``replace`` is True. Either way no stored row changes. Returns
+    True when the name was (re)defined.
+    """
+    if not replace and spark.catalog.tableExists(name):
+        return False
+    # A view made from SQL text lists the files anew at each use; one made from a DataFrame keeps its first list.
+    quoted_name, quoted_path = (part.replace("`", "``") for part in (name, path))
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{quoted_name}` AS SELECT * FROM parquet.`{quoted_path}`")
+    return True
