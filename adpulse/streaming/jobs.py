@@ -10,13 +10,16 @@ Continuous operation uses a processing-time trigger instead.
 
 from __future__ import annotations
 
+import threading
+from collections import Counter, defaultdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from adpulse import schemas
 from adpulse.sources import messages
-from adpulse.sources.tables import register_table
+from adpulse.sources.tables import register_stored_table, register_table
 from adpulse.streaming import metrics as sm
 from adpulse.streaming.sinks import BatchFn, folder_writer, metric_tables_writer, write_batch_folder
 
@@ -47,9 +50,9 @@ def _start(df: DataFrame, checkpoint: str, batch_fn: BatchFn, name: str | None,
 def start_window_metrics(imps: DataFrame, clicks: DataFrame, checkpoint: str, batch_fn: BatchFn,
                          delay: str = sm.WATERMARK_DELAY, within: str = sm.ATTRIBUTION_BOUND,
                          buckets: int = sm.SALT_BUCKETS, name: str | None = None,
-                         processing_time: str | None = None) -> StreamingQuery:
+                         processing_time: str | None = None, window: str = sm.WINDOW) -> StreamingQuery:
     """Closed per-window id sets of two event streams, handed to ``batch_fn``."""
-    sets = sm.window_id_sets(sm.attributed_stream(imps, clicks, delay, within), buckets=buckets)
+    sets = sm.window_id_sets(sm.attributed_stream(imps, clicks, delay, within), window, buckets)
     return _start(sets, checkpoint, batch_fn, name, processing_time)
 
 
@@ -79,7 +82,7 @@ def start_ad_metrics_job(spark: SparkSession, impression_records: DataFrame, cli
     for name, path, schema in [("ctr_by_campaign", ctr_path, schemas.CTR_BY_CAMPAIGN),
                                ("engagement_by_device", device_path, schemas.ENGAGEMENT_BY_DEVICE)]:
         spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
-        register_table(spark, name, spark.read.schema(schema).parquet(path))
+        register_stored_table(spark, name, path)
     bad = (messages.quarantine(impression_records, schemas.IMPRESSION_FIELDS)
            .unionByName(messages.quarantine(click_records, schemas.CLICK_FIELDS)))
     quarantine_query = _start(bad, f"{checkpoint}/quarantine",
@@ -124,7 +127,32 @@ def start_dedupe_impressions(records: DataFrame, checkpoint: str, output: str,
     return writer.start()
 
 
-def rows_dropped_by_watermark(query: StreamingQuery) -> int:
-    """Input rows the query's stateful operators dropped as too late."""
-    return sum(op.get("numRowsDroppedByWatermark", 0)
-               for p in query.recentProgress for op in p.get("stateOperators", []))
+class DroppedRows(StreamingQueryListener):
+    """Input rows that stateful operators dropped as too late, added up as each micro-batch reports them.
+
+    Register it with ``spark.streams.addListener`` before the queries start. A query's own list of recent
+    progress is no substitute: it forgets all but the last micro-batches.
+    """
+
+    def __init__(self) -> None:
+        self._rows: Counter[str] = Counter()
+        self._ended: defaultdict[str, threading.Event] = defaultdict(threading.Event)
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        self._rows[str(event.progress.runId)] += sum(
+            op.numRowsDroppedByWatermark for op in event.progress.stateOperators)
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        self._ended[str(event.runId)].set()
+
+    def total(self, query: StreamingQuery, timeout: float = 60) -> int:
+        """Rows dropped in one run of a query that has ended; waits until its last report is in."""
+        if not self._ended[str(query.runId)].wait(timeout):
+            raise TimeoutError("the query still runs, or the listener was added after it started")
+        return self._rows[str(query.runId)]

@@ -42,6 +42,8 @@ class Harness:
         self.imp_dir, self.clk_dir = f"{root}/imps", f"{root}/clicks"
         self.out: list = []
         self.dropped = 0
+        self.counter = jobs.DroppedRows()
+        spark.streams.addListener(self.counter)
         # Seed both folders so the streams can start with a known schema.
         self.write([], [])
         imps = spark.readStream.schema(schemas.IMPRESSIONS).parquet(self.imp_dir)
@@ -70,8 +72,9 @@ class Harness:
                          [click(f"flush-{sec}", "none", sec)] if clicks else [])
 
     def stop(self):
-        self.dropped = jobs.rows_dropped_by_watermark(self.query)
         self.query.stop()
+        self.dropped = self.counter.total(self.query)
+        self.spark.streams.removeListener(self.counter)
 
 
 @pytest.fixture()
@@ -101,6 +104,55 @@ def test_late_row(harness, delay, impressions, dropped):
     assert (h.dropped > 0) == dropped
 
 
+def test_dropped_rows_are_counted_over_all_batches(spark, harness):
+    setting = "spark.sql.streaming.numRecentProgressUpdates"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "2")
+    try:
+        h = harness()
+        h.step([imp("a", 500)], [click("c", "a", 501)])
+        h.step([imp("b", 502)], [click("d", "b", 503)])
+        for k in range(4):
+            h.step([imp(f"late-{k}", 10 + k)])
+        h.flush(900)
+        h.flush(901)
+        h.stop()
+    finally:
+        spark.conf.set(setting, before)
+    assert h.dropped == 4
+
+
+def test_impressions_without_an_id_keep_their_window(harness):
+    h = harness()
+    h.step([imp(None, 10), imp(None, 11), imp("a", 12), imp(None, 12, "B")], [click("c", "a", 13)])
+    h.flush(900)
+    rows = h.flush(901)
+    h.stop()
+    assert sorted((r.campaign_id, r.impressions, r.clicks) for r in rows) == [("A", 1, 1), ("B", 0, 0)]
+
+
+def test_named_result_table_shows_rows_written_later(spark, scratch_dir):
+    from adpulse.sources.tables import register_stored_table
+    one, other, name = f"{scratch_dir}/one", f"{scratch_dir}/other", f"results_{uuid.uuid4().hex}"
+    spark.createDataFrame([], "a long").write.parquet(one)
+    spark.range(5).toDF("a").write.parquet(other)
+    assert register_stored_table(spark, name, one)
+    spark.range(3).toDF("a").write.mode("append").parquet(one)
+    assert spark.table(name).count() == 3
+    assert not register_stored_table(spark, name, other) and spark.table(name).count() == 3
+    assert register_stored_table(spark, name, other, replace=True) and spark.table(name).count() == 5
+    assert spark.read.parquet(one).count() == 3
+
+
+def test_short_history_weakens_the_score(spark):
+    from adpulse.operators import anomalies
+    periods = spark.createDataFrame([("short", 1, 100, 50, 50, 5), ("long", 1, 100, 50, 50_000, 5_000)],
+                                    "campaign_id string, period_start int, impressions long, clicks long, "
+                                    "prior_impressions long, prior_clicks long")
+    z = {r.campaign_id: r.z for r in anomalies.score_periods(periods).collect()}
+    assert 3 < z["short"] < z["long"]
+
+
 def test_idle_clicks_hold_windows_open(harness):
     h = harness()
     assert h.step([imp("a", 0)], [click("c", "a", 0.5)]) == []
