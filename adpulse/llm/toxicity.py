@@ -26,7 +26,8 @@ from adpulse.llm.training import PREDICTED_FROM, Adam, best_cut, held_out, label
 WINDOW, STRIDE = 24, 20
 INPUTS, BUCKETS, HIDDEN = 5, 1 << 16, 8
 STEPS, BATCH = 450, 64
-RUN_BYTES = 1_000_000
+RUN_BYTES = 250_000
+WINDOWS_AT_ONCE = 1024
 _EMPTY = -12.0
 
 
@@ -137,11 +138,12 @@ class Network:
         return g
 
     def window_logits(self, words: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
-        """Logits of windows in ascending order, some thousand at a time."""
+        """Logits of windows in ascending order, a thousand at a time."""
         out = np.zeros(len(first), np.float32)
-        for k in range(0, len(first), 4096):
-            at, to = first[k], first[k:k + 4096][-1] + WINDOW
-            out[k:k + 4096] = self.run(self.gates(words[at:to]), first[k:k + 4096] - at, size[k:k + 4096])
+        for k in range(0, len(first), WINDOWS_AT_ONCE):
+            part = slice(k, k + WINDOWS_AT_ONCE)
+            at, to = first[k], first[part][-1] + WINDOW
+            out[part] = self.run(self.gates(words[at:to]), first[part] - at, size[part])
         return out
 
     def text_logits(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -226,14 +228,17 @@ def remove_toxic(documents: DataFrame, labels: DataFrame, labelled: DataFrame |
     """The documents that score below PREDICTED_FROM. labelled holds the texts to learn from, if not documents."""
     network = fit_on_corpus(documents if labelled is None else labelled, labels)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = Network(network.w, network.cut)
-        for batch in batches:
-            for first, last, data, offsets in utf8_runs(batch["text"], RUN_BYTES):
-                keep = score_at(own.text_logits(data, offsets).astype(np.float64), own.cut) < PREDICTED_FROM
-                yield batch[first:last].filter(pa.array(keep))
+    weights, cut = network.w, network.cut
+
+    # Only the texts go to Python and only their scores come back; the rows stay with Spark.
+    @F.arrow_udf("double")
+    def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        own = Network(weights, cut)
+        for batch in texts:
+            logits = [own.text_logits(data, offsets) for _, _, data, offsets in utf8_runs(batch, RUN_BYTES)]
+            yield pa.array(score_at(np.concatenate([[], *logits]), cut))
 
-    return documents.mapInArrow(run, documents.schema)
+    return documents.where(score("text") < PREDICTED_FROM)
 
 
 def corpus_toxicity(spark: SparkSession, folder: str) -> DataFrame:
