@@ -4,7 +4,8 @@ A text is a bag of passages and only the text has a label. Every passage is enco
 (kinds of characters, repeated words, word lengths); gated attention learns from the labels which passages
 matter; the weighted sum of the encodings gives the score.
 
-Training takes a bounded sample of labelled texts (see training.py) to the driver; scoring runs on all tasks.
+Training takes the passages of a bounded sample of labelled texts (see training.py) to the driver; scoring runs on
+all tasks. Both read whole texts.
 
 Defined cases: null texts and texts without words are one empty passage; missing or single-class labels give a
 model that scores every text alike; labels of held-out rows are never read.
@@ -107,8 +108,8 @@ class BagModel:
         return self.forward(*passage_features(data, offsets))[0]
 
 
-def train(texts: list[str], labels: np.ndarray) -> BagModel:
-    """Fit the model to labelled texts, both classes counting alike."""
+def train(x: np.ndarray, upto: np.ndarray, labels: np.ndarray) -> BagModel:
+    """Fit the model to labelled texts, given as passage_features gives them; both classes count alike."""
     draw = np.random.default_rng(5)
     near = lambda *shape: (draw.normal(size=shape) * 0.3).astype(np.float32)
     weights = {"code": near(FEATURES, ENCODED), "code0": np.zeros(ENCODED, np.float32), "see": near(ENCODED, ATTENTION),
@@ -118,8 +119,6 @@ def train(texts: list[str], labels: np.ndarray) -> BagModel:
     if not 0 < labels.sum() < len(labels):
         weights["out"][:] = 0
         return model
-    parts = [passage_features(data, offsets) for _, _, data, offsets in utf8_runs(pa.array(texts, pa.large_string()))]
-    x, upto = np.concatenate([p for p, _ in parts]), np.append(0, np.cumsum(np.concatenate([np.diff(u) for _, u in parts])))
     weights["mean"], weights["scale"] = x.mean(axis=0), x.std(axis=0) + 0.01
     adam = Adam({k: w for k, w in weights.items() if k not in ("mean", "scale")}, RATE)
     weight = np.where(labels == 1, 0.5 / labels.mean(), 0.5 / (1 - labels.mean()))
@@ -147,7 +146,7 @@ def _score(weights: dict[str, np.ndarray], cut: float) -> Callable:
 
 def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """(doc_id, score) of every row, from 0 to 1; learns from the labels of rows that aren't held out."""
-    model = train(*labelled_sample(documents, labels, "quality", held_out(5, 0)))
+    model = train(*labelled_sample(documents, labels, "quality", held_out(5, 0), passage_features))
     return documents.select("doc_id", "text").mapInArrow(_score(model.w, model.cut), "doc_id long, score double")
 
 

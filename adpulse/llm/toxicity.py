@@ -4,7 +4,8 @@ Each word enters with how strongly it, its first characters and its last charact
 training sample, so unseen forms of known stems are recognised. Texts are read as overlapping windows; the network runs over every window
 in both directions, attention weighs the words, and the highest window score is the text's score.
 
-Training takes a bounded sample of labelled texts (see training.py) to the driver; scoring runs on all tasks.
+Training takes the word buckets of a bounded sample of labelled texts (see training.py) to the driver, ten bytes a
+word; scoring runs on all tasks. Both read whole texts.
 
 Defined cases: null texts and texts without words score as the least toxic; missing or single-class labels give
 a network that predicts 0 for every text; labels of held-out rows are never read.
@@ -29,6 +30,7 @@ STEPS, BATCH = 450, 64
 RUN_BYTES = 250_000
 WINDOWS_AT_ONCE = 1024
 _EMPTY = -12.0
+_FIRST_BUCKET = np.arange(INPUTS, dtype=np.int32) * BUCKETS  # of each input in the table
 
 
 def word_inputs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -36,8 +38,7 @@ def word_inputs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     starts, ends, before = find_words(data, offsets, "alphanumeric")
     spans = [(starts, ends), *((starts, np.minimum(starts + n, ends)) for n in (4, 5, 6)), (np.maximum(ends - 4, starts), ends)]
     sums = byte_sums(data)
-    inputs = [(span_hashes(sums, a, b) & np.uint64(BUCKETS - 1)).astype(np.int32) + k * BUCKETS for k, (a, b) in enumerate(spans)]
-    return np.stack(inputs, axis=1) if len(starts) else np.zeros((0, len(spans)), np.int32), before
+    return np.stack([(span_hashes(sums, a, b) & np.uint64(BUCKETS - 1)).astype(np.uint16) for a, b in spans], axis=1), before
 
 
 def windows(before: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -65,9 +66,13 @@ class Network:
                         "state": near(2, HIDDEN, 3 * HIDDEN), "look": near(2 * HIDDEN, HIDDEN), "look0": near(HIDDEN),
                         "out": near(2 * HIDDEN), "out0": np.zeros(1, np.float32)}, 0.0)
 
+    def looked_up(self, words: np.ndarray) -> np.ndarray:
+        """What the table holds for the buckets of each word."""
+        return self.w["table"][words + _FIRST_BUCKET]
+
     def gates(self, words: np.ndarray) -> np.ndarray:
         """What each word adds to the gates, per direction."""
-        return np.matmul(self.w["table"][words], self.w["in"]) + self.w["in0"]
+        return np.matmul(self.looked_up(words), self.w["in"]) + self.w["in0"]
 
     def run(self, gates: np.ndarray, first: np.ndarray, size: np.ndarray, keep: list | None = None) -> np.ndarray:
         """Logit of each window; keep collects what training needs."""
@@ -134,7 +139,7 @@ class Network:
             dh = np.where(on, moved * z, dh) + np.matmul(to_u, w["state"].transpose(0, 2, 1))
         flat = to_gates.reshape(2, -1, 3 * n)
         g["in0"] = flat.sum(axis=1, keepdims=True)
-        g["in"] = np.matmul(w["table"][own].T[None], flat)
+        g["in"] = np.matmul(self.looked_up(own).T[None], flat)
         return g
 
     def window_logits(self, words: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -158,22 +163,17 @@ class Network:
         return out
 
 
-def train(texts: list[str], labels: np.ndarray) -> Network:
-    """Fit the network to labelled texts. Of each text, the window that scores highest stands for it."""
-    runs = [(word_inputs(data, offsets)) for _, _, data, offsets in utf8_runs(pa.array(texts, pa.large_string()))]
+def train(words: np.ndarray, before: np.ndarray, labels: np.ndarray) -> Network:
+    """Fit the network to labelled texts, given as word_inputs gives them. Of each text, the window that scores highest
+    stands for it."""
     table = np.zeros(INPUTS * BUCKETS, np.float32)
     if not 0 < labels.sum() < len(labels):
         return Network(Network.fresh(table).w, 1e3)
-    words = np.concatenate([w for w, _ in runs])
-    counts = np.concatenate([np.diff(b) for _, b in runs])
-    before = np.append(0, np.cumsum(counts))
-    owner = np.repeat(np.arange(len(labels)), counts)
     # How much more often toxic texts hold a word or its characters than others do.
     toxic, clean = np.zeros(len(table)), np.zeros(len(table))
-    for k in range(INPUTS):
-        held, text = np.divmod(np.unique(words[:, k].astype(np.int64) * len(labels) + owner), len(labels))
-        toxic += np.bincount(held, labels[text], len(table))
-        clean += np.bincount(held, 1 - labels[text], len(table))
+    for label, start, end in zip(labels, before[:-1], before[1:]):
+        for k in range(INPUTS):
+            (toxic if label else clean)[np.unique(words[start:end, k]) + _FIRST_BUCKET[k]] += 1
     # One text of each count is left out, else a word that only one text holds would give away its label.
     share = labels.mean()
     toxic, clean = np.maximum(toxic - 1, 0), np.maximum(clean - 1, 0)
@@ -185,7 +185,7 @@ def train(texts: list[str], labels: np.ndarray) -> Network:
     first, size, upto = windows(before)
     full = np.flatnonzero(np.diff(upto))
     weight = np.where(labels == 1, 0.5 / labels.mean(), 0.5 / (1 - labels.mean()))
-    reach = np.append(0, np.cumsum(np.maximum(table[words], 0).sum(axis=1)))
+    reach = np.append(0, np.cumsum(sum(np.maximum(table[words[:, k] + _FIRST_BUCKET[k]], 0) for k in range(INPUTS)), dtype=np.float64))
     score = reach[first + size] - reach[first]  # picks the windows of the first round
     for _ in range(-(-STEPS * BATCH // len(full))):
         top = np.maximum.reduceat(score, upto[full])
@@ -221,7 +221,7 @@ def score_toxicity(documents: DataFrame, network: Network) -> DataFrame:
 
 def fit_on_corpus(documents: DataFrame, labels: DataFrame) -> Network:
     """A network that learns from the labels of rows that aren't held out."""
-    return train(*labelled_sample(documents, labels, "toxic", held_out(4, 2)))
+    return train(*labelled_sample(documents, labels, "toxic", held_out(4, 2), word_inputs))
 
 
 def remove_toxic(documents: DataFrame, labels: DataFrame, labelled: DataFrame | None = None) -> DataFrame:

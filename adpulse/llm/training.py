@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adpulse.llm.text_arrays import utf8_runs
+
 #: A label is predicted from this score on.
 PREDICTED_FROM = 0.3
 #: Labelled texts of each class that a classifier learns from, at most. Which ones is drawn by hash.
 SAMPLE_PER_CLASS = 1_500
-#: Characters of a text that training looks at; scoring always reads whole texts.
-SAMPLE_CHARS = 10_000
 
 
 def held_out(parts: int, part: int) -> Column:
@@ -19,17 +22,37 @@ def held_out(parts: int, part: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == part, F.lit(False))
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, apart: Column) -> tuple[list[str], np.ndarray]:
-    """Texts and labels to learn from: of each class the SAMPLE_PER_CLASS rows with the smallest hash."""
+def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, apart: Column,
+                    encode: Callable) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What to learn from: of each class the SAMPLE_PER_CLASS rows with the smallest hash, each text in full.
+
+    encode turns a run of texts into one row of numbers per word or passage, and the rows before each text. It runs
+    in Spark's tasks, so the driver gets its rows and never the texts. Returns the same for the sample, and the labels.
+    """
     known = labels.where(~apart & F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.min(label).alias("label"))
     picked = None
     for value in (0, 1):
         part = known.where(F.col("label") == value).orderBy(F.xxhash64("doc_id", F.lit(7)), "doc_id").limit(SAMPLE_PER_CLASS)
         picked = part if picked is None else picked.union(part)
-    rows = (documents.where("text is not null").select("doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
-            .join(F.broadcast(picked), "doc_id")  # 2 * SAMPLE_PER_CLASS ids at most
-            .groupBy("doc_id").agg(F.min("text").alias("text"), F.min("label").alias("label")).orderBy("doc_id").collect())
-    return [r["text"] for r in rows], np.array([r["label"] for r in rows], np.float32)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, last, data, offsets in utf8_runs(batch["text"]):
+                rows, before = encode(data, offsets)
+                yield pa.record_batch({
+                    "doc_id": batch["doc_id"][first:last], "label": batch["label"][first:last],
+                    "rows": pa.array([rows[a:b].tobytes() for a, b in zip(before[:-1], before[1:])], pa.binary())})
+
+    sample = (documents.where("text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+              .join(F.broadcast(picked), "doc_id")  # 2 * SAMPLE_PER_CLASS ids at most
+              .groupBy("doc_id").agg(F.min("text").alias("text"), F.min("label").cast("int").alias("label"))
+              .mapInArrow(run, "doc_id long, label int, rows binary").toArrow())
+    order = np.argsort(sample["doc_id"].to_numpy())
+    like, _ = encode(np.zeros(0, np.uint8), np.zeros(1, np.int64))
+    texts = [np.frombuffer(text.as_buffer(), like.dtype) for text in sample["rows"]]
+    rows = np.concatenate([like[:0].ravel(), *(texts[k] for k in order)]).reshape(-1, like.shape[1])
+    before = np.append(0, np.cumsum([len(texts[k]) // like.shape[1] for k in order])).astype(np.int64)
+    return rows, before, sample["label"].to_numpy()[order].astype(np.float32)
 
 
 class Adam:

@@ -171,3 +171,19 @@ def test_classifiers_on_held_out_rows(spark):
     assert all(0 <= s <= 1 for s in [*good.values(), *rude.values()]) and rude[400] < 0.3
     assert toxicity.remove_toxic(docs, labels.limit(0)).count() == 403
     assert quality.score_quality(docs, labels.limit(0)).count() == 403
+
+
+def test_classifiers_learn_from_whole_texts(spark):
+    """Made-up long texts that differ only near their end: some shout there, and some hold an insult."""
+    def text(k: int) -> str:
+        own = random.Random(k).choices(common, k=280)
+        end = [f"{w.upper()}!!" for w in own[:8]] * 8 if k % 4 > 1 else own[:64]
+        return " ".join([*own, *end, "dunderhead" if k % 2 else "neighbour", *own[:5]])
+    common = [w * 10 for w in words(20, 100)]
+    docs = spark.createDataFrame([(k, text(k)) for k in range(160)], "doc_id long, text string")
+    assert min(text(k).index("dunderhead" if k % 2 else "neighbour") for k in range(160)) > 10_000
+    labels = spark.createDataFrame([(k, int(k % 4 < 2), k % 2) for k in range(160)], "doc_id long, quality int, toxic int")
+    good = {r["doc_id"]: r["score"] for r in quality.score_quality(docs, labels).collect()}
+    assert np.mean([(good[k] >= 0.3) == (k % 4 < 2) for k in range(160)]) > 0.95
+    rude = {r["doc_id"]: r["score"] for r in toxicity.score_toxicity(docs, toxicity.fit_on_corpus(docs, labels)).collect()}
+    assert np.mean([(rude[k] >= 0.3) == (k % 2 == 1) for k in range(160)]) > 0.95
