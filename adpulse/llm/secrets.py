@@ -2,7 +2,9 @@
 
 Patterns find assignments (password=...), access key ids and long hexadecimal strings. Values that only look
 random are reported as well when decoding them proves what they are: a signed token whose header names an
-algorithm, or a key whose nested ASN.1 lengths add up. Text that merely resembles base64 is left alone.
+algorithm, or a key whose nested lengths add up, in ASN.1 or in OpenSSH's own format. The lengths also say where a key
+ends, so it is found on one line or many, indented, quoted or with escaped line ends, and whatever follows it. Text that
+merely resembles base64 is left alone.
 
 Defined cases: a null text counts as empty; places are code points with an exclusive end; matches of one kind
 don't overlap, those of different kinds may.
@@ -11,7 +13,6 @@ don't overlap, those of different kinds may.
 from __future__ import annotations
 
 import base64
-import binascii
 import json
 import re
 from collections.abc import Iterator
@@ -31,8 +32,15 @@ _ASSIGN_WORD = re.compile(r"passw|secret|token|api_?key", re.I | re.A)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 _SIGNED = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
-#: A DER structure of some length: in base64 it starts with M, in hexadecimal with 30.
-_KEY = re.compile(r"(?<![A-Za-z0-9+/=])M[A-Za-z0-9+/]{30,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}|(?<![0-9A-Fa-f])30[0-9A-Fa-f]{46,}")
+#: Where a key may start: in base64 a DER sequence starts with M, in hexadecimal with 30; an OpenSSH key with its format's name.
+_KEY = re.compile(r"(?:(?<![A-Za-z0-9])|(?<=\\[nrt]))(?:M[A-P][A-Za-z0-9+/\\]{10}|b3BlbnNzaC1rZXktdjEA)|(?<![0-9A-Fa-f])30[0-9A-Fa-f]{16}")
+#: What may stand between two lines of a key: white space, escapes, quotes with or without a plus, and marks of quoted lines.
+_GAP = r"""(?:\\++[nrt]?|["']\s*+\+\s*+["']|[\s"'>#|,*])*+"""
+_BASE64_PART, _HEX_PART = re.compile(f"([A-Za-z0-9+/]++){_GAP}"), re.compile(f"([0-9A-Fa-f]++){_GAP}")
+_PADDING = re.compile("={0,2}")
+_OPENSSH = b"openssh-key-v1\0"
+#: No key is shorter, in bytes.
+_LEAST_KEY = 23
 
 
 def is_signed_token(text: str) -> bool:
@@ -44,8 +52,8 @@ def is_signed_token(text: str) -> bool:
     return isinstance(header, dict) and isinstance(header.get("alg"), str) and isinstance(body, dict)
 
 
-def _element(data: bytes, at: int) -> tuple[int, int, int] | None:
-    """Tag, first byte and end of the ASN.1 element at a place, if it lies inside the data."""
+def _header(data: bytes, at: int) -> tuple[int, int, int] | None:
+    """Tag, first byte and end of the ASN.1 element at a place, which may reach beyond the data."""
     if at + 2 > len(data):
         return None
     size, start = data[at + 1], at + 2
@@ -54,7 +62,13 @@ def _element(data: bytes, at: int) -> tuple[int, int, int] | None:
         if not 1 <= size & 0x7F <= 4 or start > len(data):
             return None
         size = int.from_bytes(data[at + 2:start])
-    return (data[at], start, start + size) if start + size <= len(data) else None
+    return data[at], start, start + size
+
+
+def _element(data: bytes, at: int) -> tuple[int, int, int] | None:
+    """The same for an element that lies inside the data."""
+    found = _header(data, at)
+    return found if found and found[2] <= len(data) else None
 
 
 def is_key(data: bytes) -> bool:
@@ -76,13 +90,71 @@ def is_key(data: bytes) -> bool:
     return len(tags) >= 2 and tags[0] in (0x02, 0x30)
 
 
-def _decoded(text: str) -> bytes:
-    if re.fullmatch(r"30[0-9A-Fa-f]+", text):
-        return bytes.fromhex(text) if len(text) % 2 == 0 else b""
-    try:
-        return base64.b64decode(re.sub(r"\s", "", text), validate=True)
-    except binascii.Error:
-        return b""
+def openssh_size(data: bytes) -> int:
+    """Bytes of the OpenSSH private key that the data starts with, or 0 if it isn't one or isn't whole."""
+    def after(at: int, strings: int) -> int:
+        while strings and at + 4 <= len(data):
+            at, strings = at + 4 + int.from_bytes(data[at:at + 4]), strings - 1
+        return len(data) + 1 if strings else at
+
+    if not data.startswith(_OPENSSH):
+        return 0
+    cipher_end, count_at = after(len(_OPENSSH), 1), after(len(_OPENSSH), 3)  # cipher, key derivation and its options
+    keys = int.from_bytes(data[count_at:count_at + 4])
+    end = after(count_at + 4, keys + 1)  # the public keys and one block of private ones
+    if data[:cipher_end].endswith((b"gcm@openssh.com", b"poly1305@openssh.com")):
+        end += 16  # these ciphers put a check value behind the block
+    return end if keys and end <= len(data) else 0
+
+
+def _digits(text: str, start: int, part: re.Pattern, most: float) -> tuple[str, list[tuple[int, int]]]:
+    """The digits from a place on, joined across line ends until there are enough, and where each stretch of them stands."""
+    parts, at, count = [], start, 0
+    while count < most and (found := part.match(text, at)):
+        parts.append(found.span(1))
+        at, count = found.end(), count + len(found[1])
+    return "".join(text[a:b] for a, b in parts), parts
+
+
+def _decoded(digits: str, part: re.Pattern) -> bytes:
+    if part is _HEX_PART:
+        return bytes.fromhex(digits[:len(digits) // 2 * 2])
+    whole = digits[:-1] if len(digits) % 4 == 1 else digits
+    return base64.b64decode(whole + "=" * (-len(whole) % 4))
+
+
+def _key_end(text: str, start: int) -> int | None:
+    """Where the key ends that starts at a place, if its structure proves that it is one."""
+    part = _HEX_PART if text[start] == "3" else _BASE64_PART
+    needed = lambda size: 2 * size if part is _HEX_PART else -(-4 * size // 3)
+    if text[start] == "b":
+        digits, parts = _digits(text, start, part, float("inf"))
+        size = openssh_size(_decoded(digits, part))
+    else:
+        head = _decoded(_digits(text, start, part, 12)[0][:16], part)
+        outer = _header(head, 0)
+        if outer is None or outer[0] != 0x30 or outer[2] < _LEAST_KEY or head[outer[1]:outer[1] + 1] not in (b"\x02", b"\x30"):
+            return None
+        size = outer[2]
+        digits, parts = _digits(text, start, part, needed(size))
+        size = size if is_key(_decoded(digits[:needed(size)], part)) else 0
+    if not size:
+        return None
+    left = needed(size)
+    for a, b in parts:
+        if left <= b - a:
+            return _PADDING.match(text, a + left).end()
+        left -= b - a
+    return None
+
+
+def _find_keys(text: str) -> Iterator[tuple[int, int]]:
+    at = 0
+    while found := _KEY.search(text, at):
+        end = _key_end(text, found.start())
+        if end:
+            yield found.start(), end
+        at = end or found.start() + 1
 
 
 def find_secrets(text: str | None) -> list[tuple[int, str, int]]:
@@ -96,7 +168,7 @@ def find_secrets(text: str | None) -> list[tuple[int, str, int]]:
     found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
     if "eyJ" in text:
         found += [(m.start(), 3, m.end()) for m in _SIGNED.finditer(text) if is_signed_token(m[0])]
-    found += [(m.start(), 4, m.end()) for m in _KEY.finditer(text) if is_key(_decoded(m[0]))]
+    found += [(start, 4, end) for start, end in _find_keys(text)]
     return [(start, KINDS[kind], end) for start, kind, end in sorted(found)]
 
 

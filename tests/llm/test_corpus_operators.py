@@ -131,6 +131,29 @@ def test_secrets_are_confirmed_by_structure(spark):
     assert masked[2]["text"] is None and masked[3]["text"] == "clean"
 
 
+def test_keys_are_found_in_any_layout():
+    # Keys made up for this test: the right structure around meaningless bytes.
+    draw = random.Random(4)
+    number = lambda n: b"\x02\x81" + bytes([n]) + draw.randbytes(n)
+    body = b"\x02\x01\x00" + number(200) + number(130)
+    der = b"\x30\x82" + len(body).to_bytes(2) + body
+    string = lambda x: len(x).to_bytes(4) + x
+    ssh = b"openssh-key-v1\0" + string(b"none") * 2 + string(b"") + b"\0\0\0\1" + string(draw.randbytes(51)) + string(draw.randbytes(136))
+    for key in (der, ssh):
+        flat = base64.b64encode(key).decode()
+        lines = [flat[k:k + 64] for k in range(0, len(flat), 64)]
+        pem = "\n".join(["-----BEGIN PRIVATE KEY-----", *lines, "-----END PRIVATE KEY-----"])
+        bare = "\n".join(lines).rstrip("=")
+        for text in (f"private_key={flat}", pem, pem.replace("\n", "\r\n"), json.dumps({"k": pem}), json.dumps({"k": pem}).replace("/", "\\/"),
+                     "key: |\n" + re.sub("^", "    ", pem, flags=re.M), f"{bare}\nwords that follow", f"{bare} and more", pem.replace("\n", " ")):
+            (start, kind, end), = (s for s in secrets.find_secrets(text) if s[1] == "key")
+            found = re.sub(r"\\n|[\s\\]", "", text[start:end])
+            assert found.rstrip("=") == flat.rstrip("="), text
+        broken = flat[:40] + flat[44:]
+        assert secrets.find_secrets(broken) == []
+    assert [k for _, k, _ in secrets.find_secrets(f"({der.hex().upper()})")] == ["key"]
+
+
 def test_personal_data_spans(spark):
     # Addresses and numbers made up for this test.
     text = "é a.b@x.example.org 10.0.0.255 10.0.0.256, 4111-1111 1111 1111 or +1 (555) 010-9999; call my phone 555 010 1234 now"
