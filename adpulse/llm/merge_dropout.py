@@ -2,8 +2,8 @@
 
 A merge-type model joins neighbouring symbols, best score first. With dropout, a keyed hash of the seed, the
 document and the place decides for each candidate merge whether it is skipped, so one text gets a different
-segmentation under every seed, the same one on every run, and decodes to the same bytes. Without dropout the
-ids are those of the sentencepiece library.
+segmentation under every seed, the same one on every run, and decodes to the same bytes. A word that recurs in a
+text is segmented anew each time. Without dropout the ids are those of the sentencepiece library.
 
 Words are merged side by side in numpy; very long ones take an agenda each, so time stays in proportion.
 
@@ -193,7 +193,11 @@ class PieceModel:
         owner = np.searchsorted(text_at[full], word_at, "right") - 1
         ends = np.append(lead, len(data))
         key = mix(hash_spans(data, lead[word_at], ends[word_end], cased=True) + keys[full][owner] + opening.astype(np.uint64))
-        _, first, word = np.unique(key, return_index=True, return_inverse=True)
+        if dropout:
+            key = mix(key + (lead[word_at] - offsets[:-1][full][owner]).astype(np.uint64) * _STEPS[0])
+            first = word = np.arange(len(key))
+        else:  # equal words share their ids
+            _, first, word = np.unique(key, return_index=True, return_inverse=True)
 
         sizes = (word_end - word_at + opening)[first]
         bounds = np.append(0, np.cumsum(sizes))

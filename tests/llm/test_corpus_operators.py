@@ -102,6 +102,17 @@ def test_merge_dropout_is_lossless_and_seeded(docs):
     assert back.exceptAll(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))).count() == 0
 
 
+def test_merge_dropout_draws_for_every_occurrence(spark):
+    import sentencepiece
+    path = merge_dropout.model_path()
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    text = " ".join(["international"] * 500)
+    rows = merge_dropout.encode_texts(spark.createDataFrame([(1, text), (2, "x"), (3, text)], "doc_id long, text string"), path, 0.3).collect()
+    ids = {r["doc_id"]: r["ids"] for r in rows}
+    ways = {tuple(word.split()) for word in " ".join(library.id_to_piece(ids[1])).split("▁")[1:]}
+    assert len(ways) > 10 and ids[1] == ids[3] and all(r["lossless"] for r in rows)
+
+
 def test_benchmark_spans_match_brute_force(spark):
     item, short = words(7, 30), words(8, 4)
     texts = [(1, " ".join(words(9, 20) + item[5:18] + words(10, 300))), (2, ", ".join(item[3:15])), (3, " ".join(item).upper()),
