@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from adpulse.llm import (decontaminate, fingerprints, jaccard_join, merge_dropout, personal_data, quality, secrets, simple8b,
                          token_counts, token_ids, toxicity)
 from adpulse.llm.components import connected_components
+from adpulse.llm.key_filter import key_bits, may_match
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -64,6 +65,14 @@ def test_components_of_a_long_chain(spark):
     assert connected_components(edges.limit(0), "a", "b").count() == 0
 
 
+def test_key_filter_grows_with_the_keys(spark):
+    keys = spark.range(600_000).select((F.col("id") % 2 == 0).alias("held"), F.xxhash64("id").alias("key")).toArrow()
+    held, key = keys["held"].to_numpy(), keys["key"].to_numpy()
+    test = may_match(key_bits(spark.range(0, 600_000, 2).select(F.xxhash64("id").alias("key")), "key"))
+    assert test(key[held]).all() and test(key[~held]).mean() < 0.13
+    assert not may_match(key_bits(spark.range(0), "id"))(key).any()
+
+
 @pytest.mark.parametrize("top", [2, 1000, 1 << 40, (1 << 64) - 1])
 def test_simple8b_round_trip(top):
     draw = np.random.default_rng(1)
