@@ -24,7 +24,8 @@ from adpulse.llm.staging import read_corpus
 from adpulse.llm.text_arrays import byte_sums, find_words, span_hashes, utf8_runs
 from adpulse.llm.training import PREDICTED_FROM, Adam, best_cut, held_out, labelled_sample, score_at, sigmoid
 
-WINDOW, STRIDE = 24, 20
+#: Windows overlap by half, so every passage of up to 13 words lies whole in one of them.
+WINDOW, STRIDE = 24, 12
 INPUTS, BUCKETS, HIDDEN = 5, 1 << 16, 8
 STEPS, BATCH = 450, 64
 RUN_BYTES = 250_000

@@ -230,3 +230,9 @@ def test_classifiers_learn_from_whole_texts(spark):
     assert np.mean([(good[k] >= 0.3) == (k % 4 < 2) for k in range(160)]) > 0.95
     rude = {r["doc_id"]: r["score"] for r in toxicity.score_toxicity(docs, toxicity.fit_on_corpus(docs, labels)).collect()}
     assert np.mean([(rude[k] >= 0.3) == (k % 2 == 1) for k in range(160)]) > 0.95
+
+
+def test_passages_lie_whole_in_a_window():
+    first, size, _ = toxicity.windows(np.array([0, 100, 107]))
+    for start in range(100 - 12):
+        assert any(a <= start and start + 12 <= a + n for a, n in zip(first, size))
