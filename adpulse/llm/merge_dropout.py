@@ -29,7 +29,7 @@ from adpulse.llm.text_arrays import hash_spans, mix, utf8_runs
 MODEL = "piece_bpe_32k.model"
 DROPOUT, SEED = 0.1, 1
 LONG_WORD = 128
-RUN_BYTES = 1_000_000
+RUN_BYTES = 250_000
 _MARK = 0x2581
 _NONE = np.int64(1) << 60
 _STEPS = [np.uint64(x) for x in (0xA24BAED4963EE407, 0x9FB21C651E98DF25, 0xC2B2AE3D27D4EB4F)]
@@ -73,7 +73,7 @@ class PieceModel:
 
     def _index(self, pairs: dict[int, int]) -> None:
         """Lay the pairs out in a table with open addressing."""
-        self.bits = 21
+        self.bits = len(pairs).bit_length() + 2  # at most a quarter full
         self.keys, self.ranks = np.full(1 << self.bits, -1, np.int64), np.full(1 << self.bits, _NONE)
         keys, ranks = np.array(list(pairs)), np.array(list(pairs.values()))
         slot = self._slot(keys)

@@ -15,6 +15,7 @@ from __future__ import annotations
 import base64
 import json
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -41,6 +42,8 @@ _PADDING = re.compile("={0,2}")
 _OPENSSH = b"openssh-key-v1\0"
 #: No key is shorter, in bytes.
 _LEAST_KEY = 23
+#: Nor does any have more elements, or public keys, than this.
+_MOST_PARTS = 64
 
 
 def is_signed_token(text: str) -> bool:
@@ -52,109 +55,125 @@ def is_signed_token(text: str) -> bool:
     return isinstance(header, dict) and isinstance(header.get("alg"), str) and isinstance(body, dict)
 
 
-def _header(data: bytes, at: int) -> tuple[int, int, int] | None:
-    """Tag, first byte and end of the ASN.1 element at a place, which may reach beyond the data."""
-    if at + 2 > len(data):
+class _Stretch:
+    """Digits of a text from a place on, joined across line ends. They are read once for all keys that may start in them."""
+
+    def __init__(self, text: str, start: int, part: re.Pattern):
+        self.part, self.places, self.upto, found, at = part, [], [0], [], start
+        while match := part.match(text, at):
+            found.append(match[1])
+            self.places.append(match.start(1))
+            self.upto.append(self.upto[-1] + len(match[1]))
+            at = match.end()
+        self.digits, self.end = "".join(found), self.places[-1] + len(found[-1]) if found else start
+
+    def number_of(self, place: int) -> int:
+        """The number of the digit that stands at a place of the text."""
+        k = bisect_right(self.places, place) - 1
+        return self.upto[k] + place - self.places[k]
+
+    def place_after(self, number: int) -> int:
+        """The place in the text behind so many digits."""
+        k = bisect_left(self.upto, number) - 1
+        return self.places[k] + number - self.upto[k]
+
+
+class _Bytes:
+    """The bytes that digits stand for from one of them on, decoded only where they are looked at."""
+
+    def __init__(self, stretch: _Stretch, first: int):
+        self.stretch, self.first = stretch, first
+        self.in_hex = stretch.part is _HEX_PART
+        digits = len(stretch.digits) - first
+        self.size = digits // 2 if self.in_hex else digits * 3 // 4
+
+    def read(self, start: int, end: int) -> bytes:
+        """The bytes between two places, as far as there are any."""
+        end = min(end, self.size)
+        if start >= end:
+            return b""
+        if self.in_hex:
+            return bytes.fromhex(self.stretch.digits[self.first + 2 * start:self.first + 2 * end])
+        skipped = start // 3
+        digits = self.stretch.digits[self.first + 4 * skipped:self.first + -(-end // 3) * 4]
+        return base64.b64decode(digits + "=" * (-len(digits) % 4))[start - 3 * skipped:end - 3 * skipped]
+
+    def number(self, start: int, size: int) -> int:
+        return int.from_bytes(self.read(start, start + size))
+
+    def place_after(self, size: int) -> int:
+        """The place in the text behind so many bytes."""
+        return self.stretch.place_after(self.first + (2 * size if self.in_hex else -(-4 * size // 3)))
+
+
+def _element(data: _Bytes, at: int, within: int) -> tuple[int, int, int] | None:
+    """Tag, first byte and end of the ASN.1 element at a place, if it ends before a limit."""
+    head = data.read(at, min(at + 6, within))
+    if len(head) < 2:
         return None
-    size, start = data[at + 1], at + 2
+    size, start = head[1], at + 2
     if size & 0x80:
         start += size & 0x7F
-        if not 1 <= size & 0x7F <= 4 or start > len(data):
+        if not 1 <= size & 0x7F <= 4 or start > at + len(head):
             return None
-        size = int.from_bytes(data[at + 2:start])
-    return data[at], start, start + size
+        size = int.from_bytes(head[2:start - at])
+    return (head[0], start, start + size) if start + size <= within else None
 
 
-def _element(data: bytes, at: int) -> tuple[int, int, int] | None:
-    """The same for an element that lies inside the data."""
-    found = _header(data, at)
-    return found if found and found[2] <= len(data) else None
-
-
-def is_key(data: bytes) -> bool:
-    """Whether the data is one ASN.1 sequence, filled exactly by elements, with a number or an algorithm name in it."""
-    outer = _element(data, 0)
-    if outer is None or outer[0] != 0x30 or outer[2] != len(data):
-        return False
+def _asn1_size(data: _Bytes) -> int:
+    """Bytes of the key that the data starts with, or 0: one ASN.1 sequence, filled exactly by elements, with a number or
+    an algorithm name in it."""
+    outer = _element(data, 0, data.size)
+    if outer is None or outer[0] != 0x30 or outer[2] < _LEAST_KEY:
+        return 0
     at, tags = outer[1], []
     while at < outer[2]:
-        inner = _element(data, at)
-        if inner is None or inner[0] not in (0x02, 0x03, 0x04, 0x06, 0x30, 0xA0, 0xA1):
-            return False
+        inner = _element(data, at, outer[2])
+        if inner is None or inner[0] not in (0x02, 0x03, 0x04, 0x06, 0x30, 0xA0, 0xA1) or len(tags) == _MOST_PARTS:
+            return 0
         if inner[0] == 0x30:
-            first = _element(data[:inner[2]], inner[1])
+            first = _element(data, inner[1], inner[2])
             if first is None or first[0] not in (0x02, 0x06, 0x30):
-                return False
+                return 0
         tags.append(inner[0])
         at = inner[2]
-    return len(tags) >= 2 and tags[0] in (0x02, 0x30)
+    return outer[2] if len(tags) >= 2 and tags[0] in (0x02, 0x30) else 0
 
 
-def openssh_size(data: bytes) -> int:
+def _openssh_size(data: _Bytes) -> int:
     """Bytes of the OpenSSH private key that the data starts with, or 0 if it isn't one or isn't whole."""
     def after(at: int, strings: int) -> int:
-        while strings and at + 4 <= len(data):
-            at, strings = at + 4 + int.from_bytes(data[at:at + 4]), strings - 1
-        return len(data) + 1 if strings else at
+        for _ in range(strings):
+            at += 4 + data.number(at, 4)
+        return at
 
-    if not data.startswith(_OPENSSH):
+    if data.read(0, len(_OPENSSH)) != _OPENSSH:
         return 0
     cipher_end, count_at = after(len(_OPENSSH), 1), after(len(_OPENSSH), 3)  # cipher, key derivation and its options
-    keys = int.from_bytes(data[count_at:count_at + 4])
+    keys = data.number(count_at, 4)
+    if not 1 <= keys <= _MOST_PARTS or count_at + 4 > data.size:
+        return 0
     end = after(count_at + 4, keys + 1)  # the public keys and one block of private ones
-    if data[:cipher_end].endswith((b"gcm@openssh.com", b"poly1305@openssh.com")):
+    if data.read(cipher_end - 24, cipher_end).endswith((b"gcm@openssh.com", b"poly1305@openssh.com")):
         end += 16  # these ciphers put a check value behind the block
-    return end if keys and end <= len(data) else 0
-
-
-def _digits(text: str, start: int, part: re.Pattern, most: float) -> tuple[str, list[tuple[int, int]]]:
-    """The digits from a place on, joined across line ends until there are enough, and where each stretch of them stands."""
-    parts, at, count = [], start, 0
-    while count < most and (found := part.match(text, at)):
-        parts.append(found.span(1))
-        at, count = found.end(), count + len(found[1])
-    return "".join(text[a:b] for a, b in parts), parts
-
-
-def _decoded(digits: str, part: re.Pattern) -> bytes:
-    if part is _HEX_PART:
-        return bytes.fromhex(digits[:len(digits) // 2 * 2])
-    whole = digits[:-1] if len(digits) % 4 == 1 else digits
-    return base64.b64decode(whole + "=" * (-len(whole) % 4))
-
-
-def _key_end(text: str, start: int) -> int | None:
-    """Where the key ends that starts at a place, if its structure proves that it is one."""
-    part = _HEX_PART if text[start] == "3" else _BASE64_PART
-    needed = lambda size: 2 * size if part is _HEX_PART else -(-4 * size // 3)
-    if text[start] == "b":
-        digits, parts = _digits(text, start, part, float("inf"))
-        size = openssh_size(_decoded(digits, part))
-    else:
-        head = _decoded(_digits(text, start, part, 12)[0][:16], part)
-        outer = _header(head, 0)
-        if outer is None or outer[0] != 0x30 or outer[2] < _LEAST_KEY or head[outer[1]:outer[1] + 1] not in (b"\x02", b"\x30"):
-            return None
-        size = outer[2]
-        digits, parts = _digits(text, start, part, needed(size))
-        size = size if is_key(_decoded(digits[:needed(size)], part)) else 0
-    if not size:
-        return None
-    left = needed(size)
-    for a, b in parts:
-        if left <= b - a:
-            return _PADDING.match(text, a + left).end()
-        left -= b - a
-    return None
+    return end if end <= data.size else 0
 
 
 def _find_keys(text: str) -> Iterator[tuple[int, int]]:
-    at = 0
+    """Start and end of every key whose structure proves that it is one."""
+    at, read = 0, {}
     while found := _KEY.search(text, at):
-        end = _key_end(text, found.start())
-        if end:
-            yield found.start(), end
-        at = end or found.start() + 1
+        start = at = found.start()
+        part = _HEX_PART if text[start] == "3" else _BASE64_PART
+        if part not in read or start >= read[part].end:
+            read[part] = _Stretch(text, start, part)
+        data = _Bytes(read[part], read[part].number_of(start))
+        size = _openssh_size(data) if text[start] == "b" else _asn1_size(data)
+        if size:
+            at = _PADDING.match(text, data.place_after(size)).end()
+            yield start, at
+        else:
+            at += 1
 
 
 def find_secrets(text: str | None) -> list[tuple[int, str, int]]:

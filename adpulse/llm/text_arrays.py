@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are worked on in runs of about this many bytes, which bounds the size of numpy's temporaries.
-RUN_BYTES = 2_000_000
+RUN_BYTES = 500_000
 #: No run holds more texts, so that a text's number fits beside a 48-bit hash in one sortable integer.
 RUN_TEXTS = 1 << 16
 

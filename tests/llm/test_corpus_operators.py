@@ -7,6 +7,7 @@ import itertools
 import json
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -174,6 +175,19 @@ def test_keys_are_found_in_any_layout():
     assert [k for _, k, _ in secrets.find_secrets(f"({der.hex().upper()})")] == ["key"]
 
 
+def test_repeated_key_beginnings_take_linear_time():
+    # Beginnings of keys made up for this test: nothing follows, more is declared than follows, or nearly all of it is.
+    ssh = base64.b64encode(b"openssh-key-v1\0" + b"\0\0\0\4none" * 2 + b"\0\0\0\0\0\0\0\1\0\1\0\0").decode()
+    for start in ("b3BlbnNzaC1rZXktdjEA", ssh, base64.b64encode(b"\x30\x84\0\1\0\0\x02\x01\x00\x07\x01\x01").decode()):
+        took = []
+        for copies in (3_000, 12_000):
+            text = f"{start}\n" * copies
+            began = time.process_time()
+            assert "key" not in [kind for _, kind, _ in secrets.find_secrets(text)]
+            took.append(time.process_time() - began)
+        assert took[1] < 8 * took[0] + 0.2
+
+
 def test_personal_data_spans(spark):
     # Addresses and numbers made up for this test.
     text = "é a.b@x.example.org 10.0.0.255 10.0.0.256, 4111-1111 1111 1111 or +1 (555) 010-9999; call my phone 555 010 1234 now"
