@@ -10,6 +10,7 @@ from adpulse.functions.columns import (
     event_time,
     floor_ms,
     guarded_ratio,
+    has_time,
     uniform,
     utc_day,
     window_end,
@@ -18,5 +19,5 @@ from adpulse.functions.columns import (
 
 __all__ = [
     "DAY_MS", "HOUR_MS", "MINUTE_MS", "PERIOD_MS", "conform", "epoch_ms_to_ntz", "event_time", "floor_ms",
-    "guarded_ratio", "uniform", "utc_day", "window_end", "window_start",
+    "guarded_ratio", "has_time", "uniform", "utc_day", "window_end", "window_start",
 ]

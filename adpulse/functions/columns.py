@@ -23,8 +23,13 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def has_time(ms: Column | str) -> Column:
+    """Whether epoch milliseconds are known and have a timestamp; as a filter it reaches the Parquet scan."""
+    return _col(ms).between(FIRST_MS, LAST_MS)
+
+
 def _representable(ms: Column | str) -> Column:
-    return F.when(_col(ms).between(FIRST_MS, LAST_MS), _col(ms))
+    return F.when(has_time(ms), _col(ms))
 
 
 def event_time(ms: Column | str) -> Column:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from adpulse.functions import PERIOD_MS
 from adpulse.operators.metrics import windowed_counts_sql, attributed_counts
+from adpulse.operators.synth import OUTLIER_HIGH, OUTLIER_LOW
 
 Z_THRESHOLD = 3.0
 MIN_EXPECTED_CLICKS = 5.0
@@ -88,6 +89,22 @@ def score_periods(with_history: DataFrame) -> DataFrame:
         "expected_clicks", "z", F.coalesce(flagged, F.lit(False)).alias("anomalous"))
 
 
+def detector_backtest(imps: DataFrame, clicks: DataFrame, boosts: DataFrame) -> DataFrame:
+    """How the history model judges periods whose outliers are known.
+
+    ``boosts`` names the outliers planted in the clicks (see ``synth.campaign_boosts``). Per kind of period, high, low or
+    none: its number, and how many of them score at least Z_THRESHOLD above or below what the history predicts.
+    """
+    scored = score_periods(ctr_history_model(period_counts(imps, clicks)))
+    planted = boosts.where("outlier").select(
+        F.col("campaign_id").alias("_camp"), F.col("period_start").alias("_start"),
+        F.when(F.col("boost") >= OUTLIER_HIGH[0], "high").when(F.col("boost") <= OUTLIER_LOW[1], "low").alias("_kind"))
+    matched = scored.join(planted, (F.col("campaign_id") == F.col("_camp")) & (F.col("period_start") == F.col("_start")), "left")
+    return (matched.groupBy(F.coalesce("_kind", F.lit("none")).alias("kind"))
+            .agg(F.count(F.lit(1)).alias("periods"), F.count_if(F.col("z") >= Z_THRESHOLD).alias("flagged_high"),
+                 F.count_if(F.col("z") <= -Z_THRESHOLD).alias("flagged_low")))
+
+
 _PERIODS_SQL = f"""
 SELECT campaign_id, window_start AS period_start, impressions, clicks
 FROM ({windowed_counts_sql(["campaign_id"], PERIOD_MS, ratio=False)})

@@ -30,6 +30,7 @@ from adpulse.functions import (
     epoch_ms_to_ntz,
     floor_ms,
     guarded_ratio,
+    has_time,
 )
 from adpulse.operators.attribution import bound_condition, click_pairs
 
@@ -46,7 +47,7 @@ def placed_impressions(imps: DataFrame, dims: list[str], window_ms: int | None,
     cols.append(F.col("impression_id"))
     if keep_time:
         cols.append(ms.alias("_its"))
-    return imps.where(ms.isNotNull()).select(*cols)
+    return imps.where(ms.isNotNull() if window_ms is None else has_time(ms)).select(*cols)
 
 
 def impression_cells(imps: DataFrame, dims: list[str], window_ms: int | None,

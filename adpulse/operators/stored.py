@@ -110,6 +110,15 @@ def missing_windows(stored_ctr: DataFrame, recomputed: DataFrame) -> DataFrame:
             .select("campaign_id", "window_start", "impressions", "clicks"))
 
 
+def sent_and_stored(sent: DataFrame, stored: DataFrame) -> DataFrame:
+    """Campaign windows of what was sent beside what was stored, 0 where one side lacks the window."""
+    keys = ["campaign_id", "window_start", "window_end"]
+    sides = [df.select(*keys, *[F.col(c).alias(f"{side}_{c}") for c in ("impressions", "clicks")]) for side, df in (("sent", sent), ("stored", stored))]
+    counts = ["sent_impressions", "sent_clicks", "stored_impressions", "stored_clicks"]
+    return sides[0].unionByName(sides[1], allowMissingColumns=True).groupBy(*keys).agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts])
+
+
 def long_results(stored_ctr: DataFrame, stored_engagement: DataFrame) -> DataFrame:
     """Both stored tables as one long table: metric, dimension, window, counts, ctr."""
     c = stored_ctr.select(F.lit("ctr_by_campaign").alias("metric"),

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.operators import anomalies, audience, cleaning, delays, metrics, quality, synth
+from adpulse.operators import anomalies, audience, cleaning, delays, exposure, metrics, quality, synth
 from adpulse.operators.quality import MIN_EPOCH_MS
 from adpulse.sources.tables import read_clicks, read_impressions, read_messages
 
@@ -62,6 +62,16 @@ def campaign_ctr_approx(spark: SparkSession, base: str) -> DataFrame:
     return audience.approx_ctr_by_campaign(*_events(spark, base))
 
 
+def exposure_ctr(spark: SparkSession, base: str) -> DataFrame:
+    """CTR by how often a user has seen the campaign, to choose a frequency cap."""
+    imps, clicks = _events(spark, base)
+    return exposure.ctr_by_exposure(cleaning.dedupe_impressions(imps), clicks)
+
+
+def shared_audiences(spark: SparkSession, base: str) -> DataFrame:
+    return exposure.campaign_audience_overlap(read_impressions(spark, base))
+
+
 def daily_spend(spark: SparkSession, base: str) -> DataFrame:
     return audience.spend_by_campaign(*_events(spark, base))
 

@@ -35,8 +35,9 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
 
 
-def _start(df: DataFrame, checkpoint: str, batch_fn: BatchFn, name: str | None,
-           processing_time: str | None) -> StreamingQuery:
+def start_batches(df: DataFrame, checkpoint: str, batch_fn: BatchFn, name: str | None = None,
+                  processing_time: str | None = None) -> StreamingQuery:
+    """Hand every micro-batch of a stream to ``batch_fn``."""
     writer = (df.writeStream.outputMode("append")
               .option("checkpointLocation", checkpoint)
               .foreachBatch(batch_fn))
@@ -53,7 +54,7 @@ def start_window_metrics(imps: DataFrame, clicks: DataFrame, checkpoint: str, ba
                          processing_time: str | None = None, window: str = sm.WINDOW) -> StreamingQuery:
     """Closed per-window id sets of two event streams, handed to ``batch_fn``."""
     sets = sm.window_id_sets(sm.attributed_stream(imps, clicks, delay, within), window, buckets)
-    return _start(sets, checkpoint, batch_fn, name, processing_time)
+    return start_batches(sets, checkpoint, batch_fn, name, processing_time)
 
 
 def start_metric_tables(imps: DataFrame, clicks: DataFrame, checkpoint: str, ctr_path: str,
@@ -65,13 +66,16 @@ def start_metric_tables(imps: DataFrame, clicks: DataFrame, checkpoint: str, ctr
 
 def start_ad_metrics_job(spark: SparkSession, impression_records: DataFrame, click_records: DataFrame,
                          checkpoint: str, ctr_path: str, device_path: str, quarantine_folder: str,
-                         rocksdb_state: bool = True, **kwargs) -> list[StreamingQuery]:
+                         rocksdb_state: bool = True, redefine_results: bool = False, **kwargs) -> list[StreamingQuery]:
     """The whole job: decode both topics, quarantine bad records, and append the
     per-minute campaign and device metrics to the stored tables.
 
     The sources and result tables are named for SQL; existing definitions
-    are kept. Join and window state live in RocksDB unless ``rocksdb_state``
-    is False; a checkpoint keeps the provider it was created with.
+    are kept. When a job is redeployed, ``redefine_results`` makes the result
+    names stand for its own tables: no stored row changes, and SQL on the
+    names sees every window from the moment it is appended. Join and window
+    state live in RocksDB unless ``rocksdb_state`` is False; a checkpoint keeps
+    the provider it was created with.
     """
     if rocksdb_state:
         use_rocksdb_state(spark)
@@ -82,11 +86,11 @@ def start_ad_metrics_job(spark: SparkSession, impression_records: DataFrame, cli
     for name, path, schema in [("ctr_by_campaign", ctr_path, schemas.CTR_BY_CAMPAIGN),
                                ("engagement_by_device", device_path, schemas.ENGAGEMENT_BY_DEVICE)]:
         spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
-        register_stored_table(spark, name, path)
+        register_stored_table(spark, name, path, replace=redefine_results)
     bad = (messages.quarantine(impression_records, schemas.IMPRESSION_FIELDS)
            .unionByName(messages.quarantine(click_records, schemas.CLICK_FIELDS)))
-    quarantine_query = _start(bad, f"{checkpoint}/quarantine",
-                              folder_writer(quarantine_folder, lambda b: b), None, kwargs.get("processing_time"))
+    quarantine_query = start_batches(bad, f"{checkpoint}/quarantine",
+                                     folder_writer(quarantine_folder, lambda b: b), None, kwargs.get("processing_time"))
     metrics_query = start_metric_tables(imps, clicks, f"{checkpoint}/metrics", ctr_path, device_path, **kwargs)
     return [metrics_query, quarantine_query]
 
@@ -106,7 +110,7 @@ def start_ingest(records: DataFrame, fields: dict[str, str], checkpoint: str, ty
             write_batch_folder(messages.quarantined_records(classified), quarantine_folder, batch_id)
         finally:
             classified.unpersist()
-    return _start(records, checkpoint, write, None, processing_time)
+    return start_batches(records, checkpoint, write, None, processing_time)
 
 
 def start_dedupe_impressions(records: DataFrame, checkpoint: str, output: str,

@@ -221,3 +221,13 @@ def test_streamed_anomaly_scores_match_batch(spark, scratch_dir):
     both = m.expected_clicks.notna()
     assert (both == m.expected_clicks_s.notna()).all()
     assert np.allclose(m.expected_clicks[both], m.expected_clicks_s[both])
+
+
+def test_a_time_without_a_timestamp_does_not_stop_the_stream(harness):
+    far = ("far", "u", "A", "ad", "mobile", "chrome", 2 ** 63 - 1, 0.1)
+    h = harness()
+    h.step([imp("i1", 1), far], [click("c1", "i1", 2), ("c2", "i1", "u", -2 ** 63)])
+    h.flush(900)
+    rows = h.flush(901)
+    h.stop()
+    assert [(r.campaign_id, r.impressions, r.clicks) for r in rows] == [("A", 1, 1)]
