@@ -1,8 +1,9 @@
 """Streaming CTR anomaly scoring: each closed campaign period is judged on arrival.
 
-The input is a stream of closed per-campaign period counts (campaign_id,
-period_start, impressions, clicks), such as the rows a metrics job appends
-with a 10-minute window. The learned model is two running sums per campaign,
+``start_period_counts`` turns the two event streams into closed periods
+(campaign_id, period_start, impressions, clicks) in a folder, and
+``start_period_scores`` follows that folder. The file sink's log tells the
+second stream which files count, so a retried batch is scored once. The learned model is two running sums per campaign,
 kept as streaming state by ``applyInPandasWithState``: every new period is
 scored against the CTR of the campaign's earlier periods, then added to the
 sums. The Python function sees one campaign's new period rows per
@@ -18,11 +19,15 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from adpulse.operators.anomalies import MIN_EXPECTED_CLICKS, Z_THRESHOLD
+from adpulse.streaming import metrics as sm
 
+PERIOD = "10 minutes"
+PERIOD_SCHEMA = "campaign_id string, period_start timestamp_ntz, impressions long, clicks long"
 SCORE_SCHEMA = ("campaign_id string, period_start timestamp_ntz, impressions long, clicks long, "
                 "prior_impressions long, prior_clicks long, expected_clicks double, z double, "
                 "anomalous boolean")
@@ -57,3 +62,22 @@ def score_period_stream(periods: DataFrame) -> DataFrame:
             .groupBy("campaign_id")
             .applyInPandasWithState(_score, SCORE_SCHEMA, STATE_SCHEMA, "append",
                                     GroupStateTimeout.NoTimeout))
+
+
+def _append_files(rows: DataFrame, checkpoint: str, path: str, processing_time: str | None) -> StreamingQuery:
+    writer = rows.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
+    return writer.trigger(**({"processingTime": processing_time} if processing_time else {"availableNow": True})).start()
+
+
+def start_period_counts(imps: DataFrame, clicks: DataFrame, checkpoint: str, periods: str, delay: str = sm.WATERMARK_DELAY,
+                        period: str = PERIOD, processing_time: str | None = None) -> StreamingQuery:
+    """Append every campaign's closed periods, counted from two event streams, to the folder ``periods``."""
+    counts = sm.period_counts(sm.attributed_stream(imps, clicks, delay), period)
+    return _append_files(counts, checkpoint, periods, processing_time)
+
+
+def start_period_scores(spark: SparkSession, periods: str, checkpoint: str, scores: str,
+                        processing_time: str | None = None) -> StreamingQuery:
+    """Score periods as ``start_period_counts`` appends them, and append the scores to a folder."""
+    stream = spark.readStream.schema(PERIOD_SCHEMA).parquet(periods)
+    return _append_files(score_period_stream(stream), checkpoint, scores, processing_time)

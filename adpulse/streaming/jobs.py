@@ -50,11 +50,11 @@ def start_batches(df: DataFrame, checkpoint: str, batch_fn: BatchFn, name: str |
 
 def start_window_metrics(imps: DataFrame, clicks: DataFrame, checkpoint: str, batch_fn: BatchFn,
                          delay: str = sm.WATERMARK_DELAY, within: str = sm.ATTRIBUTION_BOUND,
-                         buckets: int = sm.SALT_BUCKETS, name: str | None = None,
+                         name: str | None = None,
                          processing_time: str | None = None, window: str = sm.WINDOW) -> StreamingQuery:
-    """Closed per-window id sets of two event streams, handed to ``batch_fn``."""
-    sets = sm.window_id_sets(sm.attributed_stream(imps, clicks, delay, within), window, buckets)
-    return start_batches(sets, checkpoint, batch_fn, name, processing_time)
+    """The ids in closed windows of two event streams, handed to ``batch_fn``."""
+    ids = sm.window_ids(sm.attributed_stream(imps, clicks, delay, within), window)
+    return start_batches(ids, checkpoint, batch_fn, name, processing_time)
 
 
 def start_metric_tables(imps: DataFrame, clicks: DataFrame, checkpoint: str, ctr_path: str,

@@ -231,3 +231,32 @@ def test_a_time_without_a_timestamp_does_not_stop_the_stream(harness):
     rows = h.flush(901)
     h.stop()
     assert [(r.campaign_id, r.impressions, r.clicks) for r in rows] == [("A", 1, 1)]
+
+
+def test_scores_of_event_streams_equal_the_batch_scores(spark, scratch_dir):
+    from adpulse.operators import anomalies
+    from adpulse.streaming.anomalies import start_period_counts, start_period_scores
+    # Made-up traffic: three periods of ten minutes, the last with many more clicks; every second row is redelivered.
+    imps = [imp(f"i{p}-{k}", 600 * p + k, device=("tv", "mobile")[k % 2]) for p in range(3) for k in range(60)]
+    clicks = [click(f"c{p}-{k}", f"i{p}-{k}", 600 * p + k + 3) for p in range(3) for k in range(0, 60, (6, 6, 1)[p])]
+    imps, clicks = imps + imps[::2], clicks + clicks[::2]
+    imps.sort(key=lambda row: row[6]), clicks.sort(key=lambda row: row[3])
+    cuts = [0, 95, 180, len(imps)]
+    for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
+        upto = [imps[x - 1][6] if x else 0 for x in (a, b)]
+        spark.createDataFrame(imps[a:b], schemas.IMPRESSIONS).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/i")
+        part = [c for c in clicks if upto[0] < c[3] <= upto[1] or k == 2 and c[3] > upto[1]]
+        spark.createDataFrame(part, schemas.CLICKS).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/c")
+    spark.createDataFrame([imp("flush", 9000, "flush")], schemas.IMPRESSIONS).write.mode("append").parquet(f"{scratch_dir}/i")
+    spark.createDataFrame([click("flush", "none", 9000)], schemas.CLICKS).write.mode("append").parquet(f"{scratch_dir}/c")
+    streams = [spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch_dir}/{name}")
+               for name, schema in (("i", schemas.IMPRESSIONS), ("c", schemas.CLICKS))]
+    start_period_counts(*streams, f"{scratch_dir}/counting", f"{scratch_dir}/periods").awaitTermination()
+    start_period_scores(spark, f"{scratch_dir}/periods", f"{scratch_dir}/scoring", f"{scratch_dir}/scores").awaitTermination()
+    periods = anomalies.period_counts(spark.createDataFrame(imps, schemas.IMPRESSIONS), spark.createDataFrame(clicks, schemas.CLICKS))
+    expected = anomalies.score_periods(anomalies.ctr_history_model(periods))
+    scores = spark.read.parquet(f"{scratch_dir}/scores").where("campaign_id != 'flush'")
+    found, expected = (sorted(map(tuple, df.collect())) for df in (scores, expected))
+    assert [row[:6] + row[8:] for row in found] == [row[:6] + row[8:] for row in expected] and len(found) == 3
+    assert [row[6:8] for row in found[1:]] == [pytest.approx(row[6:8]) for row in expected[1:]]
+    assert [row[8] for row in found] == [False, False, True]
