@@ -157,8 +157,9 @@ def remove_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame
     """The documents of which less than one word in CONTAMINATED_SHARE comes from the benchmark."""
     bad = benchmark_overlap(documents, benchmark).where(_contaminated()).select(
         F.col("doc_id").alias("bad_id"), F.col("text_key").alias("bad_key"))
-    return documents.join(bad, F.col("doc_id").eqNullSafe(F.col("bad_id")) & (F.xxhash64("text") == F.col("bad_key")),
-                          "left_anti")
+    # Columns are named with their table, as documents may have any others.
+    same = documents["doc_id"].eqNullSafe(bad["bad_id"]) & (F.xxhash64(documents["text"]) == bad["bad_key"])
+    return documents.join(bad, same, "left_anti")
 
 
 def corpus_overlap(spark: SparkSession, folder: str) -> DataFrame:

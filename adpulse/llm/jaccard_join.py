@@ -187,8 +187,8 @@ def keep_one_per_group(documents: DataFrame) -> DataFrame:
     Texts without words have no near copies and stay; of rows that are equal in id and text one stays.
     """
     kept = near_duplicate_groups(documents).where("row_key = first_key").select("row_key").distinct()
-    return (documents.withColumn("row_key", F.xxhash64("doc_id", "text")).join(kept, "row_key", "left_semi")
-            .dropDuplicates(["row_key"]).select(*documents.columns))
+    rows = documents.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("row_key"))  # any columns may be inside
+    return rows.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select("row.*")
 
 
 def corpus_groups(spark: SparkSession, folder: str) -> DataFrame:

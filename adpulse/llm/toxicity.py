@@ -1,7 +1,8 @@
 """Toxicity scores from a bidirectional gated recurrent network with attention pooling, trained in numpy.
 
-Each word enters with how strongly it, its first characters and its last characters go with toxic texts in the
-training sample, so unseen forms of known stems are recognised. Texts are read as overlapping windows; the network runs over every window
+Each word enters with one learned number for itself and one for each of its groups of first and last characters, so unseen
+forms of known stems are recognised. The numbers start from how strongly these go with toxic texts in the training sample,
+and training changes them together with the network. Texts are read as overlapping windows; the network runs over every window
 in both directions, attention weighs the words, and the highest window score is the text's score.
 
 Training takes the word buckets of a bounded sample of labelled texts (see training.py) to the driver, ten bytes a
@@ -141,6 +142,8 @@ class Network:
         flat = to_gates.reshape(2, -1, 3 * n)
         g["in0"] = flat.sum(axis=1, keepdims=True)
         g["in"] = np.matmul(self.looked_up(own).T[None], flat)
+        to_inputs = np.matmul(flat, w["in"].transpose(0, 2, 1)).sum(axis=0)
+        g["table"] = np.bincount((own + _FIRST_BUCKET).ravel(), to_inputs.ravel(), len(w["table"])).astype(np.float32)
         return g
 
     def window_logits(self, words: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -175,14 +178,16 @@ def train(words: np.ndarray, before: np.ndarray, labels: np.ndarray) -> Network:
     for label, start, end in zip(labels, before[:-1], before[1:]):
         for k in range(INPUTS):
             (toxic if label else clean)[np.unique(words[start:end, k]) + _FIRST_BUCKET[k]] += 1
-    # One text of each count is left out, else a word that only one text holds would give away its label.
+    # One text of each count is left out, and words of one text don't learn, else such a word would give away its label.
+    shared = toxic + clean > 1
     share = labels.mean()
     toxic, clean = np.maximum(toxic - 1, 0), np.maximum(clean - 1, 0)
     odds = np.log((toxic + 4 * share) / (clean + 4 * (1 - share)) * (1 - share) / share)
     draw = np.random.default_rng(3)
     table[:] = np.clip(odds, -1, 4)
     network = Network.fresh(table)
-    adam = Adam({k: w for k, w in network.w.items() if k != "table"}, 0.01)
+    # The inputs start near their place and move slowly, so that they don't learn single texts by heart.
+    table_steps, steps = Adam({"table": table}, 0.002), Adam({k: w for k, w in network.w.items() if k != "table"}, 0.01)
     first, size, upto = windows(before)
     full = np.flatnonzero(np.diff(upto))
     weight = np.where(labels == 1, 0.5 / labels.mean(), 0.5 / (1 - labels.mean()))
@@ -197,7 +202,9 @@ def train(words: np.ndarray, before: np.ndarray, labels: np.ndarray) -> Network:
         for k in range(0, len(order), BATCH):
             part = order[k:k + BATCH]
             y, c = labels[text_of[part]], weight[text_of[part]]
-            adam.step(network.slopes(words, first[best[part]], size[best[part]], lambda x: c * (sigmoid(x) - y) / len(y)))
+            slopes = network.slopes(words, first[best[part]], size[best[part]], lambda x: c * (sigmoid(x) - y) / len(y))
+            table_steps.step({"table": slopes.pop("table") * shared})
+            steps.step(slopes)
         score = network.window_logits(words, first, size)
     logits = np.full(len(labels), _EMPTY)
     logits[full] = np.maximum.reduceat(score, upto[full])

@@ -59,6 +59,15 @@ def test_near_duplicates_match_brute_force(spark, docs):
     assert kept.count(1) == 1 and not {2, 4, 9, 12} & set(kept) and {3, 5, 6, 7, 8} <= set(kept)
 
 
+def test_filters_return_other_columns_unchanged(spark):
+    base = words(1, 60)
+    rows = [(k, " ".join(t), f"own {k}", f"own {k}", f"own {k}", k) for k, t in enumerate([base, base, words(2, 60)])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row_key string, bad_id string, bad_key string, n_words int")
+    assert sorted(map(tuple, jaccard_join.keep_one_per_group(docs).collect())) == [rows[0], rows[2]]
+    items = spark.createDataFrame([("x", " ".join(base[:20]))], "item_id string, text string")
+    assert [tuple(r) for r in decontaminate.remove_contaminated(docs, items).collect()] == [rows[2]]
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.range(60).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).union(spark.createDataFrame([(90, 91), (91, 90)], "a long, b long"))
     found = {r["node"]: r["component"] for r in connected_components(edges, "a", "b").collect()}
