@@ -222,3 +222,21 @@ WHERE NOT EXISTS (SELECT 1 FROM r WHERE s.device_type IS NOT DISTINCT FROM r.dev
 UNION ALL
 SELECT * FROM r
 """
+
+_SOUND = """date_trunc('minute', window_start) = window_start AND window_end = window_start + INTERVAL 1 MINUTE
+  AND impressions >= 0 AND clicks >= 0"""
+
+REPAIRED_RESULTS_SQL = f"""
+WITH c AS ({CTR_BY_CAMPAIGN_SQL}), d AS ({ENGAGEMENT_BY_DEVICE_SQL}),
+computed AS (
+  SELECT 'ctr_by_campaign' AS metric, campaign_id AS dimension, window_start, window_end, impressions, clicks FROM c
+  UNION ALL SELECT 'engagement_by_device', device_type, window_start, window_end, impressions, clicks FROM d
+), stored AS (SELECT * EXCLUDE (ctr) FROM ({READ_RESULTS_SQL}) WHERE {_SOUND}),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY metric, dimension, window_start ORDER BY fresh DESC, impressions DESC, clicks DESC) AS rn
+  FROM (SELECT *, 1 AS fresh FROM computed UNION ALL SELECT *, 0 FROM stored)
+)
+SELECT metric, dimension, window_start, window_end, impressions, clicks,
+       CASE WHEN metric = 'ctr_by_campaign' THEN CASE WHEN impressions = 0 THEN 0.0 ELSE clicks::DOUBLE / impressions END END AS ctr
+FROM ranked WHERE rn = 1
+"""

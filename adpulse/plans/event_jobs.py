@@ -3,11 +3,14 @@ anomalies and seeded load-test data."""
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.operators import anomalies, audience, cleaning, delays, exposure, metrics, quality, synth
+from adpulse.operators import (anomalies, audience, capping, cleaning, click_model, delays, exposure, metrics, quality, synth,
+                               user_groups, visits)
 from adpulse.operators.quality import MIN_EPOCH_MS
+from adpulse.session import checkpoint_root, scratch_path
 from adpulse.sources.tables import read_clicks, read_impressions, read_messages
 
 
@@ -72,6 +75,36 @@ def shared_audiences(spark: SparkSession, base: str) -> DataFrame:
     return exposure.campaign_audience_overlap(read_impressions(spark, base))
 
 
+def visits_by_user(spark: SparkSession, base: str) -> DataFrame:
+    """Each user's visits, with what they saw and clicked."""
+    imps, clicks = _events(spark, base)
+    return visits.user_sessions(cleaning.dedupe_impressions(imps), clicks)
+
+
+def frequency_caps_compared(spark: SparkSession, base: str) -> DataFrame:
+    """What each frequency cap would save in spend and lose in clicks."""
+    imps, clicks = _events(spark, base)
+    return capping.frequency_cap_simulation(cleaning.dedupe_impressions(imps), clicks)
+
+
+def users_linked_by_clicks(spark: SparkSession, base: str) -> DataFrame:
+    return user_groups.linked_user_groups(*_events(spark, base))
+
+
+def click_chances(spark: SparkSession, base: str) -> DataFrame:
+    """The latest fifth of impressions, scored by a model of the earlier ones that is saved and loaded again."""
+    checkpoint_root(spark)
+    imps, clicks = _events(spark, base)
+    known = cleaning.dedupe_impressions(imps).where(F.col("event_timestamp") >= MIN_EPOCH_MS)
+    labelled = click_model.with_outcome(known, clicks).checkpoint()
+    cutoff = click_model.time_not_exceeded_by(labelled, tenths=8)
+    if cutoff is None:
+        return labelled.select("impression_id", "clicked", F.lit(0.5).alias("probability"))
+    saved = scratch_path(spark, "click-model")
+    click_model.train(labelled.where(F.col("event_timestamp") <= cutoff)).save(saved)
+    return click_model.score(PipelineModel.load(saved), labelled.where(F.col("event_timestamp") > cutoff))
+
+
 def daily_spend(spark: SparkSession, base: str) -> DataFrame:
     return audience.spend_by_campaign(*_events(spark, base))
 

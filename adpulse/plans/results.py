@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from adpulse import schemas
-from adpulse.operators import metrics
+from adpulse.functions import guarded_ratio
+from adpulse.operators import cleaning, metrics
+from adpulse.operators.quality import has_sound_window
 from adpulse.operators.stored import long_results
 from adpulse.session import checkpoint_root
 from adpulse.sources.tables import table_path
@@ -132,3 +134,26 @@ def backfill_metrics(spark: SparkSession, imps: DataFrame, clicks: DataFrame, ta
     merge_into_table(spark, dev, DEVICE_KEYS, schemas.ENGAGEMENT_BY_DEVICE, dev_path)
     return long_results(spark.read.schema(schemas.CTR_BY_CAMPAIGN).parquet(ctr_path),
                         spark.read.schema(schemas.ENGAGEMENT_BY_DEVICE).parquet(dev_path))
+
+
+def repair_table(spark: SparkSession, computed: DataFrame, keys: list[str], schema, source: str, quarantine: str,
+                 target: str | None = None) -> DataFrame:
+    """Mend the metric table at ``source`` and write it to ``target`` (in place when omitted); returns it as written.
+
+    Broken rows move to the table at ``quarantine``, the most complete row of each key stays, and computed rows replace
+    those of their keys or are added. Ratios are derived from the counts again. A second repair changes nothing, and one
+    that is run again after a failure quarantines no row twice.
+    """
+    checkpoint_root(spark)
+    stored = read_or_empty(spark, source, schema)
+    broken = stored.where(~has_sound_window())
+    append_new_keys(read_or_empty(spark, quarantine, schema), broken, schema.names).checkpoint().write.mode("append").parquet(quarantine)
+    best = [c for c in ("impressions", "clicks", "ctr", "window_end") if c in schema.names]
+    repaired = upsert_rows(cleaning.largest_per_key(stored.where(has_sound_window()), keys, best), computed.checkpoint(), keys)
+    if "ctr" in schema.names:
+        repaired = repaired.withColumn("ctr", guarded_ratio("clicks", "impressions"))
+    if target in (None, source):
+        repaired = repaired.checkpoint()  # the write below replaces the files it would read
+    target = target or source
+    repaired.write.mode("overwrite").parquet(target)
+    return spark.read.schema(schema).parquet(target)

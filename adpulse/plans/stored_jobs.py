@@ -98,3 +98,19 @@ def metrics_backfill(spark: SparkSession, base: str) -> DataFrame:
     """Both published metrics backfilled into fresh result tables."""
     return results.backfill_metrics(spark, read_impressions(spark, base), read_clicks(spark, base),
                                     scratch_path(spark, "backfill"))
+
+
+def stored_tables_repaired(spark: SparkSession, base: str) -> DataFrame:
+    """Both stored tables without broken rows and copies, and up to date with the events.
+
+    The repaired tables and the quarantined rows go to the shared checkpoint folder (the source folder is left as it is).
+    """
+    imps, clicks = read_impressions(spark, base), read_clicks(spark, base)
+    target = scratch_path(spark, "repair")
+    repaired = [
+        results.repair_table(spark, computed, keys, schemas.TABLES[name], table_path(base, name),
+                             quarantine=table_path(target, f"broken_{name}"), target=table_path(target, name))
+        for name, computed, keys in [
+            ("stored_ctr_by_campaign", metrics.ctr_by_campaign(imps, clicks), results.CTR_KEYS),
+            ("stored_engagement_by_device", metrics.engagement_by_device(imps, clicks), results.DEVICE_KEYS)]]
+    return stored.long_results(*repaired)

@@ -47,13 +47,17 @@ def _target_type(kind: str) -> str:
     return {"string": "string", "integer": "bigint", "number": "double"}[kind]
 
 
-def classify(records: DataFrame, fields: dict[str, str]) -> DataFrame:
-    """Add ``_reason`` (NULL when valid) and the decoded fields to each record."""
-    text = F.col("value").cast("string")
+def _parsed(text: Column) -> Column:
+    """The one JSON value that valid UTF-8 text holds, as a VARIANT; NULL for any other text."""
     # The parser stops after the first value. Only one whole value still parses inside an array and as a field.
     single = (F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
               & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull())
-    variant = F.when(single, F.try_parse_json(text))
+    return F.when(F.is_valid_utf8(text), F.when(single, F.try_parse_json(text)))
+
+
+def classify(records: DataFrame, fields: dict[str, str]) -> DataFrame:
+    """Add ``_reason`` (NULL when valid) and the decoded fields to each record."""
+    text = F.col("value").cast("string")
     all_typed = F.lit(True)
     for name, kind in fields.items():
         all_typed = all_typed & _field_ok(F.col("_v"), name, kind)
@@ -72,7 +76,7 @@ def classify(records: DataFrame, fields: dict[str, str]) -> DataFrame:
     # once per record instead of once per reference inside a pushed filter.
     outcome = F.inline(F.array(F.struct(reason.alias("_reason"), *decoded)))
     return (records
-            .withColumn("_v", F.when(F.is_valid_utf8(text), variant))
+            .withColumn("_v", _parsed(text))
             .select(*records.columns, outcome))
 
 
@@ -112,6 +116,32 @@ def split_records(records: DataFrame, fields: dict[str, str]) -> tuple[DataFrame
     return typed_rows(classified, fields), quarantined_records(classified)
 
 
+def _json_type(variant: Column) -> Column:
+    kind = F.schema_of_variant(variant)
+    return (F.when(kind == "STRING", "string").when(kind == "BOOLEAN", "boolean").when(kind == "VOID", "null")
+            .when(kind.startswith("OBJECT"), "object").when(kind.startswith("ARRAY"), "array").otherwise("number"))
+
+
+def field_report(records: DataFrame) -> DataFrame:
+    """Per topic, the top-level fields that records carry, by JSON type, with how many records and since when.
+
+    Covers records whose value is one JSON object, whether or not its fields have their declared types. A record counts
+    at each of its offsets. An object that repeats a name is not read as JSON here, as in decoding.
+    """
+    objects = (records.select("topic", "timestamp", _parsed(F.col("value").cast("string")).alias("_v"))
+               .where(F.schema_of_variant("_v").startswith("OBJECT")))
+    named = F.transform(F.map_entries(F.col("_v").cast("map<string,variant>")),
+                        lambda entry: F.struct(entry["key"].alias("field"), _json_type(entry["value"]).alias("json_type")))
+    # An entry without a name stands for the record itself, so one pass counts both.
+    itself = F.struct(F.lit(None).cast("string").alias("field"), F.lit(None).cast("string").alias("json_type"))
+    counted = (objects.select("topic", "timestamp", F.inline(F.concat(F.array(itself), named)))
+               .groupBy("topic", "field", "json_type")
+               .agg(F.count(F.lit(1)).alias("records"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")))
+    totals = counted.where(F.col("field").isNull()).select("topic", F.col("records").alias("topic_records"))
+    return counted.where(F.col("field").isNotNull()).join(totals, "topic").select(
+        "topic", "field", "json_type", "records", "topic_records", "first_seen", "last_seen")
+
+
 def encode_records(df: DataFrame, key_col: str, value_cols: list[str] | None = None,
                    keep_nulls: bool = False) -> DataFrame:
     """Topic records: ``key`` is ``key_col`` as UTF-8, ``value`` the row as a JSON object."""
@@ -168,3 +198,16 @@ UNION ALL
 SELECT topic, "partition", "offset", key, value, reason
 FROM ({decode_sql("click_messages", schemas.CLICK_FIELDS)}) WHERE reason IS NOT NULL
 """
+
+MESSAGE_FIELD_REPORT_SQL = """
+WITH r AS (
+  SELECT topic, "timestamp", try(decode(value)) AS s FROM impression_messages
+  UNION ALL SELECT topic, "timestamp", try(decode(value)) FROM click_messages
+), o AS (SELECT *, CASE WHEN json_valid(s) THEN CASE WHEN json_type(s) = 'OBJECT' THEN s::JSON END END AS j FROM r),
+f AS (SELECT topic, "timestamp", e.key AS field, e.type AS kind FROM o, json_each(j) e WHERE j IS NOT NULL)
+SELECT topic, field, CASE WHEN kind = 'VARCHAR' THEN 'string' WHEN kind IN ('BOOLEAN', 'NULL', 'OBJECT', 'ARRAY') THEN lower(kind)
+                          ELSE 'number' END AS json_type,
+       count(*) AS records, (SELECT count(j) FROM o WHERE o.topic = f.topic) AS topic_records,
+       min("timestamp") AS first_seen, max("timestamp") AS last_seen
+FROM f GROUP BY 1, 2, 3
+"""
