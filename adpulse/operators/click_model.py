@@ -9,10 +9,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adpulse.functions import HOUR_MS, MINUTE_MS
+from adpulse.functions import MINUTE_MS
 
 # Values of these columns share 2^16 weights, so the model's size does not depend on how many ads there are.
-TRAITS = ["campaign_id", "ad_id", "device_type", "browser", "_hour"]
+TRAITS = ["campaign_id", "ad_id", "device_type", "browser"]
 WEIGHTS = 1 << 16
 LEAST_CHANCE = 1e-6
 
@@ -41,19 +41,19 @@ def time_not_exceeded_by(rows: DataFrame, tenths: int) -> int | None:
     return found
 
 
-def _traits(imps: DataFrame) -> DataFrame:
-    return imps.withColumn("_hour", F.expr(f"event_timestamp div {HOUR_MS} % 24").cast("string"))
-
-
 def train(labelled: DataFrame) -> PipelineModel:
-    """Fit the chance of a click to an impression's campaign, ad, device, browser and hour of day."""
+    """Fit the chance of a click to an impression's campaign, ad, device and browser.
+
+    The penalty falls on the weights as they are, so a value that few impressions have hardly moves their chances.
+    """
     hasher = FeatureHasher(inputCols=TRAITS, outputCol="_features", numFeatures=WEIGHTS)
-    fit = LogisticRegression(featuresCol="_features", labelCol="_label", probabilityCol="_chances", regParam=0.01, maxIter=30)
-    return Pipeline(stages=[hasher, fit]).fit(_traits(labelled).withColumn("_label", F.col("clicked").cast("double")))
+    fit = LogisticRegression(featuresCol="_features", labelCol="_label", probabilityCol="_chances", regParam=0.001,
+                             standardization=False, maxIter=30)
+    return Pipeline(stages=[hasher, fit]).fit(labelled.withColumn("_label", F.col("clicked").cast("double")))
 
 
 def score(model: PipelineModel, imps: DataFrame) -> DataFrame:
     """The chance of a click, above 0 and below 1. Unseen and null values leave it to the impression's other columns."""
     chance = vector_to_array("_chances")[1]
-    return model.transform(_traits(imps)).select(
+    return model.transform(imps).select(
         "impression_id", "clicked", F.greatest(F.lit(LEAST_CHANCE), F.least(F.lit(1 - LEAST_CHANCE), chance)).alias("probability"))

@@ -42,7 +42,18 @@ def rows_of(df: pd.DataFrame, columns: list[str]) -> Counter:
     return out
 
 
+def kind_of_time(column) -> str | None:
+    """Whether a column of DuckDB's result holds instants or wall-clock times; None for other columns."""
+    if isinstance(column.dtype, pd.DatetimeTZDtype):
+        return "timestamp"
+    return "timestamp_ntz" if pd.api.types.is_datetime64_dtype(column.dtype) else None
+
+
 def assert_same_rows(spark_df, expected: pd.DataFrame, columns: list[str] | None = None) -> None:
+    types = dict(spark_df.dtypes)
+    for name in columns or expected.columns:
+        if types[name].startswith("timestamp") and len(expected):
+            assert types[name] == kind_of_time(expected[name]), f"{name} is {types[name]}"
     got = spark_df.toPandas()
     columns = columns or list(expected.columns)
     assert list(got.columns)[: len(columns)] == columns or set(columns) <= set(got.columns)
