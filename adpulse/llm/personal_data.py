@@ -1,10 +1,10 @@
-"""Personal data in texts: exact patterns, and number-like spans judged by weak supervision.
+"""Personal data in texts: exact patterns, and numbers, names and addresses judged by weak supervision.
 
-E-mail addresses, IP addresses, payment cards and international phone numbers follow from patterns. Other spans
-that look like numbers of a person (local phone numbers, account, tax or passport numbers) have no exact form.
-Labelers vote on each: its format, words in front that name such numbers, and what stands around it. Expectation
-maximisation finds how reliable each labeler is without any labels; its verdicts then train a span classifier.
-Everything is made of Spark's own functions.
+E-mail addresses, IP addresses, payment cards and international phone numbers follow from patterns. Other numbers
+of a person (local phone numbers, account, tax or passport numbers), names of people and street addresses have no
+exact form. Labelers vote on each: its format, lists of names, places and cue words, and what stands around it.
+Expectation maximisation finds how reliable each labeler is without any labels; its verdicts then train a classifier
+that also reads the span's length and the word in front. Everything is made of Spark's own functions.
 
 Defined cases: a null text counts as empty; places are code points with an exclusive end; spans of one kind don't
 overlap; spans judged by the classifier never overlap exact ones; without candidates the classifier stays unused.
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from adpulse.llm.staging import read_corpus, stage
 
-KINDS = ["email", "ip", "card", "phone", "number"]
+KINDS = ["email", "ip", "card", "phone", "number", "name", "address"]
 ROUNDS = 8
 _SPAN = "struct<start:int,kind:int,end:int>"
 
@@ -35,8 +35,26 @@ _NAMES = r"(?i)(phone|mobile|cell|tel|fax|call|ssn|social security|passport|iban
 _OTHER_NAMES = r"(?i)(version|isbn|issn|page|order|price|total|year|chapter|section|[$€£#=:/])\s*$"
 _UNITS = r"(?i)^\s*(%|[$€£]|kg|km|cm|mm|ms|mb|gb|px|items|pages|times|years|people)"
 
+#: Common given names and large cities, for labelers only: a name or address is a candidate with or without them.
+GIVEN_NAMES = """Adam Ahmed Alexander Alice Amy Andrea Andrew Angela Anna Anne Anthony Antonio Barbara Benjamin Brian Carlos Carmen
+Caroline Catherine Charles Charlotte Christian Christine Claire Claudia Daniel David Deborah Diego Dorothy Edward Elena Elizabeth
+Emily Emma Eric Fatima Felix Francisco Frank George Hannah Hans Heather Helen Henry Isabel Ivan Jack Jacques James Jan Jane Javier
+Jean Jennifer Jessica John Jonathan Jorge José Joseph Juan Julia Karen Karl Katharina Kevin Klaus Laura Lauren Linda Lisa Louis
+Lucy Luis Manuel Margaret Maria María Mark Martin Mary Matthew Michael Michelle Miguel Mohammed Monika Nancy Nicole Olivia Pablo
+Patricia Paul Pedro Peter Philip Pierre Rachel Rebecca Richard Robert Rosa Ruth Samuel Sandra Sarah Sophie Stefan Stephen Steven
+Susan Thomas Timothy Ursula Victoria William Wolfgang""".split()
+PLACES = """Amsterdam Atlanta Barcelona Berlin Birmingham Bogotá Bordeaux Boston Bristol Brussels Chicago Cologne Dallas Denver Dublin
+Edinburgh Frankfurt Geneva Glasgow Hamburg Houston Köln Leeds Leipzig Lille Lima Liverpool London Lyon Madrid Manchester Marseille
+Melbourne Miami Montreal München Munich Nantes Paris Philadelphia Phoenix Portland Seattle Sevilla Stuttgart Sydney Toronto Toulouse
+Valencia Vancouver Vienna Washington Wien Zürich""".split()
+_STREETS = "Street|St|Road|Rd|Avenue|Ave|Lane|Ln|Drive|Boulevard|Blvd|Court|Square"
+_NAME = (rf"(?<![\p{{L}}\p{{N}}_.,])(?:[0-9]{{1,5}}\x20(?:\p{{Lu}}\p{{Ll}}++\x20){{1,3}}(?:{_STREETS})"
+         r"|(?!(?:Dear|Hello|Hi|Mr|Mrs|Ms|Dr|The|And)\b)\p{Lu}\p{Ll}++(?:[\x20-]\p{Lu}\p{Ll}++){1,2})(?![\p{L}\p{N}_])")
+_PERSONS = r"(?i)\b(name is|i am|mrs?|ms|dr|dear|contact|regards|sincerely|signed|lives? (at|in)|address|herr|frau|señora?|madame|monsieur)[\s.,:]*$"
+_THINGS = r"(?i)\b(the|a|an|of|by|version|der|die|das|la|le|el)\s+$"
+
 #: Labelers by name: (votes personal when, votes other when) over a candidate span; else they abstain.
-LABELERS = {
+NUMBER_LABELERS = {
     "format": (lambda s: s["text"].rlike(r"^(\(?[0-9]{3}\)?[\x20.-]?[0-9]{3}[\x20.-][0-9]{4}|[0-9]{3}-[0-9]{2}-[0-9]{4}|[A-Z]{2}[0-9]{2}.*)$"),
                lambda s: s["text"].rlike(r"^([0-9]{4}[-/.][0-9]{2}[-/.][0-9]{2}.*|[0-9]{1,3}(,?[0-9]{3})+|0+)$")),
     "names": (lambda s: s["before"].rlike(_NAMES), lambda s: s["before"].rlike(_OTHER_NAMES)),
@@ -44,6 +62,17 @@ LABELERS = {
     "digits": (lambda s: F.length(F.regexp_replace(s["text"], "[^0-9]", "")).between(9, 12),
                lambda s: ~F.length(F.regexp_replace(s["text"], "[^0-9]", "")).between(7, 15)),
 }
+NAME_LABELERS = {
+    "format": (lambda s: s["text"].rlike("^[0-9]"), lambda s: s["text"].rlike(r"^(\p{L}+)[\x20-]\1\b")),
+    "lists": (lambda s: s["text"].rlike(rf"^({'|'.join(GIVEN_NAMES)})\b") | s["after"].rlike(rf"^,?\s*({'|'.join(PLACES)})\b"),
+              lambda s: s["text"].rlike(r"\b(License|Public|University|Company|Software|Foundation|Act|January|March|Monday|Sunday)\b")),
+    "before": (lambda s: s["before"].rlike(_PERSONS), lambda s: s["before"].rlike(_THINGS)),
+    "after": (lambda s: s["after"].rlike(r"^(,?\s*(born|aged|wrote|said|lives|lived|[0-9]{5})\b|['’]s\b)"),
+              lambda s: s["after"].rlike(r"^,?\s*(Inc|Ltd|GmbH|LLC|Version|License)\b")),
+}
+#: A span's features are numbered: three for each labeler's vote, then its length, then the word in front.
+VOTES = 3 * len(NUMBER_LABELERS)
+LENGTHS, WORDS = 8, 32
 
 
 def _with(value: Column, use) -> Column:
@@ -91,60 +120,73 @@ def exact_spans(text: Column) -> Column:
         find_spans(text, _PHONE, 3, lambda m: F.length(_digits(m)).between(10, 15))))
 
 
-def votes(span: Column) -> Column:
-    """One vote of each labeler: 1 personal, -1 other, 0 abstains."""
-    return F.array(*[F.when(F.coalesce(yes(span), F.lit(False)), 1).when(F.coalesce(no(span), F.lit(False)), -1).otherwise(0)
-                     for yes, no in LABELERS.values()])
+def features(span: Column, labelers: dict) -> Column:
+    """Numbers of a span's features: one for each labeler's vote (other, none, personal), its length and the word in front."""
+    votes = [F.when(F.coalesce(yes(span), F.lit(False)), 3 * k + 2).when(F.coalesce(no(span), F.lit(False)), 3 * k).otherwise(3 * k + 1)
+             for k, (yes, no) in enumerate(labelers.values())]
+    length = F.least(F.floor(F.length(span["text"]) / 4), F.lit(LENGTHS - 1)) + VOTES
+    word = F.pmod(F.xxhash64(F.lower(F.regexp_extract(span["before"], r"(\p{L}+)\P{L}*$", 1))), F.lit(WORDS)) + VOTES + LENGTHS
+    return F.array(*votes, length.cast("int"), word.cast("int"))
 
 
-def fit_labelers(candidates: DataFrame) -> tuple[float, list[dict[int, float]]]:
-    """Weights of a span classifier: an intercept, and one weight for each labeler's vote.
+def fit_classifier(patterns: DataFrame) -> tuple[float, list[float]]:
+    """An intercept, and the weight of every feature, learned from how many spans have which features.
 
-    Spans with the same votes are counted together, so each round runs over a table of at most 3 ** labelers
-    rows. A round turns votes into chances that a span is personal, then those into each labeler's reliability.
-    The last chances train the classifier: log odds of every vote between personal and other spans.
+    patterns has one row (features, n) for spans that agree in all features, so its size has a bound: 3 ** labelers x
+    LENGTHS x WORDS. A round turns votes into chances that a span is personal, then those into each labeler's
+    reliability. The last chances train the classifier: log odds of every feature between personal and other spans.
     """
-    n = len(LABELERS)
-    patterns = stage(candidates.groupBy("votes").agg(F.count("*").alias("n")), "vote-patterns")
+    n = VOTES // 3
+    vote = [F.get("features", F.lit(k)) - (3 * k + 1) for k in range(n)]
     prior, right = 0.5, [0.8] * n
     for _ in range(ROUNDS):
         log_odds = F.lit(math.log(prior / (1 - prior)))
         for k in range(n):
-            log_odds = log_odds + F.get("votes", F.lit(k)) * math.log(right[k] / (1 - right[k]))
+            log_odds = log_odds + vote[k] * math.log(right[k] / (1 - right[k]))
         judged = patterns.withColumn("chance", 1 / (1 + F.exp(-log_odds)))
-        sums = [F.sum(F.col("n") * F.when(F.get("votes", F.lit(k)) == v, F.col("chance") if side else 1 - F.col("chance")).otherwise(0.0))
-                .alias(f"s{k}_{v}_{side}") for k in range(n) for v in (-1, 0, 1) for side in (0, 1)]
-        row = judged.agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("chance")).alias("personal"), *sums).first()
+        agrees = [F.sum(F.when(vote[k] != 0, F.col("n") * F.when(vote[k] == 1, F.col("chance")).otherwise(1 - F.col("chance"))))
+                  .alias(f"right{k}") for k in range(n)]
+        given = [F.sum(F.when(vote[k] != 0, F.col("n"))).alias(f"given{k}") for k in range(n)]
+        row = judged.agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("chance")).alias("personal"), *agrees, *given).first()
         if not row["n"]:
-            return -math.inf, [{-1: 0.0, 0: 0.0, 1: 0.0}] * n
+            return -math.inf, [0.0] * (VOTES + LENGTHS + WORDS)
         prior = min(max((row["personal"] + 1) / (row["n"] + 2), 0.01), 0.99)
-        right = [min(max((row[f"s{k}_1_1"] + row[f"s{k}_-1_0"] + 4) / (
-            sum(row[f"s{k}_{v}_{side}"] for v in (-1, 1) for side in (0, 1)) + 5), 0.55), 0.98) for k in range(n)]
+        right = [min(max(((row[f"right{k}"] or 0) + 4) / ((row[f"given{k}"] or 0) + 5), 0.55), 0.98) for k in range(n)]
     personal, other = row["personal"], row["n"] - row["personal"]
-    weights = [{v: math.log((row[f"s{k}_{v}_1"] + 1) / (personal + 3) * (other + 3) / (row[f"s{k}_{v}_0"] + 1)) for v in (-1, 0, 1)}
-               for k in range(n)]
+    weights = [0.0] * (VOTES + LENGTHS + WORDS)
+    seen = judged.select(F.explode("features").alias("feature"), "n", "chance").groupBy("feature").agg(
+        F.sum(F.col("n") * F.col("chance")).alias("personal"), F.sum(F.col("n") * (1 - F.col("chance"))).alias("other"))
+    for found in seen.collect():  # one row per feature
+        weights[found["feature"]] = math.log((found["personal"] + 1) / (personal + 3) * (other + 3) / (found["other"] + 1))
     return math.log(prior / (1 - prior)), weights
 
 
 def find_personal_data(documents: DataFrame) -> DataFrame:
-    """(doc_id, spans) of every row; spans is an array of (start, kind, end), kind by its place in KINDS."""
+    """(doc_id, exact, spans) of every row; both hold an array of (start, kind, end), kind by its place in KINDS."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    found = documents.select("doc_id", exact_spans(text).alias("exact"), find_spans(text, _NUMBER, 4, context=True).alias("maybe"))
-    apart = F.filter("maybe", lambda m: ~F.exists("exact", lambda e: (e["start"] < m["end"]) & (m["start"] < e["end"])))
-    found = found.withColumn("maybe", F.transform(apart, lambda m: F.struct(
-        m["start"].alias("start"), m["kind"].alias("kind"), m["end"].alias("end"), votes(m).alias("votes"))))
-    found = stage(found, "personal-data")
-    base, weights = fit_labelers(found.select(F.explode("maybe").alias("span")).select("span.votes"))
-
-    def personal(span: Column) -> Column:
-        total = F.lit(base)
-        for k, by_vote in enumerate(weights):
-            vote = F.get(span["votes"], F.lit(k))
-            total = total + F.when(vote == 1, by_vote[1]).when(vote == -1, by_vote[-1]).otherwise(by_vote[0])
-        return (total > 0) & F.exists(span["votes"], lambda v: v == 1)
-
-    learned = F.transform(F.filter("maybe", personal), lambda m: F.struct(m["start"].alias("start"), m["kind"].alias("kind"), m["end"].alias("end")))
-    return found.select("doc_id", "exact", F.array_sort(F.concat("exact", learned)).alias("spans"))
+    found = documents.select("doc_id", exact_spans(text).alias("exact"), find_spans(text, _NUMBER, 4, context=True).alias("numbers"),
+                             find_spans(text, _NAME, 5, context=True).alias("names"))
+
+    def judged(spans: str, labelers: dict, kind) -> Column:
+        apart = F.filter(spans, lambda m: ~F.exists("exact", lambda e: (e["start"] < m["end"]) & (m["start"] < e["end"])))
+        return F.transform(apart, lambda m: F.struct(m["start"].alias("start"), kind(m).cast("int").alias("kind"), m["end"].alias("end"),
+                                                     features(m, labelers).alias("features"))).alias(spans)
+
+    found = stage(found.select("doc_id", "exact", judged("numbers", NUMBER_LABELERS, lambda m: m["kind"]), judged(
+        "names", NAME_LABELERS, lambda m: F.when(m["text"].rlike("^[0-9]"), 6).otherwise(5))), "personal-data")
+    patterns = stage(found.select(F.explode(F.array(*[F.struct(F.lit(c).alias("spans"), F.col(f"{c}.features").alias("all")) for c in (
+        "numbers", "names")])).alias("of")).select("of.spans", F.explode("of.all").alias("features"))
+        .groupBy("spans", "features").agg(F.count("*").alias("n")), "feature-patterns")
+
+    def learned(spans: str) -> Column:
+        base, weights = fit_classifier(patterns.where(F.col("spans") == spans))
+        total = lambda m: F.aggregate(m["features"], F.lit(base), lambda sum_, f: sum_ + F.get(F.lit(weights), f))
+        # Some labeler must speak for it: length and the word in front alone make nothing personal.
+        named = lambda m: F.exists(F.slice(m["features"], 1, VOTES // 3), lambda f: f % 3 == 2)
+        return F.transform(F.filter(spans, lambda m: named(m) & (total(m) > 0)),
+                           lambda m: F.struct(m["start"].alias("start"), m["kind"].alias("kind"), m["end"].alias("end")))
+
+    return found.select("doc_id", "exact", F.array_sort(F.concat("exact", learned("numbers"), learned("names"))).alias("spans"))
 
 
 def corpus_personal_data(spark: SparkSession, folder: str) -> DataFrame:
