@@ -3,8 +3,9 @@
 A global order of all shingles gives every text a first shingle, and two similar texts often share it.
 One order alone lets through many pairs that only share a common passage. Here a pair becomes a
 candidate when it shares the first shingle under ORDERS_PER_KEY different orders at the same time, for
-any of KEYS such combinations; then when it agrees under enough of all orders; and only then are its
-whole sets compared. A pair at the similarity threshold is missed with a probability below 1e-9.
+any of KEYS such combinations, and also agrees under enough of all orders. Such pairs tie texts into clusters,
+and only inside a cluster are whole sets compared. A pair at the similarity threshold is missed with a
+probability below 1e-7.
 
 Defined cases: null texts and texts without words have an empty set and link with nothing; a text of
 fewer words than a shingle is one shingle; equal texts, repeated rows and repeated ids share one set.
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.llm.components import connected_components
+from adpulse.llm.group_links import links_within_groups
 from adpulse.llm.key_filter import key_bits, only_matching
 from adpulse.llm.staging import read_corpus, stage
 from adpulse.llm.text_arrays import distinct_per_text, find_words, hash_spans, mix, text_shingles, utf8_runs
@@ -30,8 +32,10 @@ KEYS, ORDERS_PER_KEY = 60, 4
 ORDERS = KEYS * ORDERS_PER_KEY
 #: Orders a pair must agree under before its sets are compared: six standard deviations under the threshold.
 AGREEING_ORDERS = int(ORDERS * 0.58)
-#: A group of candidates is compared in blocks of about this many texts or shingles.
-BLOCK_TEXTS, BLOCK_SHINGLES = 3_000, 2_000_000
+#: Candidates are compared in blocks of about this many texts or shingles.
+BLOCK_TEXTS, BLOCK_SHINGLES = 1_000, 2_000_000
+#: Texts that share a key are held against each other in blocks of this many, by one byte for each order.
+BLOCK_KEYS = 4_000
 
 #: An odd multiplier permutes 32-bit hashes, so each one is another order of all shingles.
 _ORDER = (mix(np.arange(1, ORDERS + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
@@ -62,10 +66,13 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             n = np.diff(bounds)
             full = np.flatnonzero(n)
             ids, keys = np.zeros(last - first, np.int64), np.zeros((len(full), KEYS), np.int64)
+            orders = np.zeros((last - first, ORDERS), np.uint8)
             if len(full):
                 own = np.append(bounds[full], bounds[-1])
                 ids[full] = set_ids(tokens, own)
-                firsts = first_shingles(tokens, own).astype(np.uint64).reshape(len(full), KEYS, ORDERS_PER_KEY)
+                firsts = first_shingles(tokens, own)
+                orders[full] = firsts & np.uint32(0xFF)
+                firsts = firsts.astype(np.uint64).reshape(len(full), KEYS, ORDERS_PER_KEY)
                 value = np.arange(KEYS, dtype=np.uint64)[None, :].repeat(len(full), 0)
                 for k in range(ORDERS_PER_KEY):
                     value = mix(value + firsts[:, :, k])
@@ -74,39 +81,69 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({
                 "doc_id": batch["doc_id"][first:last], "row_key": batch["row_key"][first:last],
                 "n_shingles": pa.array(n.astype(np.int64)), "set_id": pa.array(ids, mask=n == 0),
+                "orders": pa.FixedSizeBinaryArray.from_buffers(
+                    pa.binary(ORDERS), last - first, [None, pa.py_buffer(orders)]).cast(pa.binary()),
                 "keys": pa.ListArray.from_arrays(pa.array(np.append(0, lengths.cumsum()).astype(np.int32)),
                                                  pa.array(keys.ravel()))})
 
 
-def _links_in_block(table: pa.Table) -> pa.Table:
+def _link_table(found: list[tuple[int, int]]) -> pa.Table:
+    return pa.table({"a": pa.array([x for x, _ in found], pa.int64()), "b": pa.array([x for _, x in found], pa.int64())})
+
+
+def _agreeing(table: pa.Table) -> pa.Table:
+    """Links that connect the texts of each group that agree under enough orders."""
+    table = table.sort_by("group_id")
+    groups, ids, joined = (table[c].to_numpy() for c in ("group_id", "member", "joined"))
+    orders = np.frombuffer(b"".join(table["orders"].to_pylist()), np.uint8).reshape(-1, ORDERS)
+    edges = [0, *(np.flatnonzero(np.diff(groups)) + 1), len(groups)]
+    found: list[tuple[int, int]] = []
+    for start, end in zip(edges, edges[1:]):
+        part, own, rows = joined[start:end].copy(), ids[start:end], orders[start:end]
+        for i in range(end - start - 1):
+            rest = np.flatnonzero(part[i + 1:] != part[i]) + i + 1
+            if not len(rest):
+                continue
+            same = np.count_nonzero(rows[rest] == rows[i], axis=1) >= AGREEING_ORDERS
+            for j in rest[same]:
+                if part[j] != part[i]:
+                    part[part == part[j]] = part[i]
+                    found.append((int(own[i]), int(own[j])))
+    return _link_table(found)
+
+
+def _similar(table: pa.Table) -> pa.Table:
     """Links that connect the similar texts of one block; texts already connected aren't compared again."""
-    clusters, ids, counts, sets, firsts = [], [], [], [], []
+    clusters, ids, counts, sets, firsts, joined = [], [], [], [], [], []
     for first, last, tokens, bounds in shingle_sets(table["text"]):
         n = np.diff(bounds)
         full = np.flatnonzero(n)
         if not len(full):
             continue
         own = np.append(bounds[full], bounds[-1])
-        clusters.append(table["cluster"].to_numpy()[first:last][full])
+        clusters.append(table["group_id"].to_numpy()[first:last][full])
+        joined.append(table["joined"].to_numpy()[first:last][full])
         ids.append(set_ids(tokens, own))
         counts.append(n[full])
         sets += np.split(tokens, own[1:-1])
         firsts.append(first_shingles(tokens, own))
     found: list[tuple[int, int]] = []
     if sets:
-        clusters, ids, counts, firsts = map(np.concatenate, (clusters, ids, counts, firsts))
+        clusters, ids, counts, firsts, joined = map(np.concatenate, (clusters, ids, counts, firsts, joined))
         _, once = np.unique(ids, return_index=True)
         order = once[np.lexsort((ids[once], clusters[once]))]
         edges = np.flatnonzero(np.diff(clusters[order])) + 1
         for members in np.split(order, edges):
-            found += _link_cluster(members, ids, counts, sets, firsts)
-    return pa.table({"a": pa.array([x for x, _ in found], pa.int64()), "b": pa.array([x for _, x in found], pa.int64())})
+            found += _link_cluster(members, ids, counts, sets, firsts, joined[members])
+    return _link_table(found)
 
 
 def _link_cluster(members: np.ndarray, ids: np.ndarray, counts: np.ndarray, sets: list[np.ndarray],
-                  firsts: np.ndarray) -> list[tuple[int, int]]:
-    """Links among the texts of one cluster: each text is held against all behind it at once."""
-    group = np.arange(len(members))  # the connected group of each member so far
+                  firsts: np.ndarray, group: np.ndarray) -> list[tuple[int, int]]:
+    """Links among the texts of one cluster: each text is held against all behind it at once.
+
+    `group` names the connected group of each member so far.
+    """
     sizes, own = counts[members], ids[members]
     orders = np.ascontiguousarray((firsts[members] & np.uint32(0xFFFF)).astype(np.uint16).T)
     vocabulary, tokens = np.unique(np.concatenate([sets[k] for k in members]), return_inverse=True)
@@ -137,6 +174,25 @@ def _link_cluster(members: np.ndarray, ids: np.ndarray, counts: np.ndarray, sets
     return found
 
 
+def _candidate_clusters(with_words: DataFrame) -> DataFrame:
+    """(set_id, cluster) of the sets tied together by pairs that share a key and agree under enough orders."""
+    keys = with_words.select("set_id", F.explode("keys").alias("key"))
+    shared = keys.groupBy("key").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last")).where("first < last")
+    sharing = stage(keys.join(shared.select("key"), "key").distinct(), "shared-keys")
+
+    # Texts that are alike share many keys, mostly with the same others: each such company is looked at once.
+    company = sharing.groupBy("key").agg(F.count("*").alias("n"), F.min("set_id").alias("first"), F.max("set_id").alias("last"),
+                                         F.bit_xor(F.xxhash64("set_id")).alias("all"))
+    company = company.groupBy("n", "first", "last", "all").agg(F.min("key").alias("key")).select("key")
+    members = sharing.join(company, "key").select(
+        F.col("key").alias("group_id"), F.col("set_id").alias("member"), F.lit(1).cast("long").alias("weight"))
+    orders = only_matching(with_words.select("set_id", "orders"), "set_id", key_bits(sharing, "set_id"))
+    orders = stage(orders.groupBy("set_id").agg(F.min("orders").alias("orders")), "set-orders")
+    links = links_within_groups(members, lambda placed: placed.join(orders, placed["member"] == orders["set_id"]).drop("set_id"),
+                                _agreeing, BLOCK_KEYS, BLOCK_KEYS)
+    return connected_components(links, "a", "b").toDF("set_id", "cluster")
+
+
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row; component_id is the smallest id its links reach.
 
@@ -144,33 +200,23 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     """
     keyed = documents.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), "text")
     described = stage(keyed.mapInArrow(
-        _describe, "doc_id long, row_key long, n_shingles long, set_id long, keys array<long>"), "shingle-sets")
-
-    # One representative row per distinct set, and the sets that share a key with another set.
+        _describe, "doc_id long, row_key long, n_shingles long, set_id long, orders binary, keys array<long>"), "shingle-sets")
     with_words = described.where("set_id is not null")
-    keys = with_words.select("set_id", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last")).where("first < last")
-    candidates = keys.join(shared, "key").select("set_id", "first").where("set_id != first")
-    clusters = connected_components(candidates, "set_id", "first").toDF("set_id", "cluster")
+    clusters = _candidate_clusters(with_words)
+
+    # One representative row per distinct set, and the texts of those that have candidates.
     sets = with_words.groupBy("set_id").agg(F.min(F.struct("doc_id", "row_key")).alias("row"),
                                             F.min("n_shingles").alias("n_shingles"))
-    clustered = stage(sets.join(clusters, "set_id"), "candidate-sets")
-
-    # Clusters are compared whole where they fit a block, else as pairs of blocks that cover all pairs.
-    sizes = clustered.groupBy("cluster").agg(F.greatest(
-        F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    total = clustered.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
-    packs = max(1, 2 * total // BLOCK_SHINGLES, clustered.sparkSession.sparkContext.defaultParallelism)
-    block = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
-    placed = (clustered.join(sizes, "cluster")
-              .withColumn("other", F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
-                  F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: k != block))))
-              .select("cluster", "row.row_key",
-                      F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("cluster"), F.lit(packs))).otherwise(
-                          F.xxhash64("cluster", F.least("other", block), F.greatest("other", block))).alias("place")))
-    texts = only_matching(keyed.select("row_key", "text"), "row_key", key_bits(clustered, "row.row_key"))
-    links = (texts.join(placed, "row_key").select("place", "cluster", "text")
-             .groupBy("place").applyInArrow(_links_in_block, "a long, b long"))
+    clustered = stage(sets.join(clusters, "set_id").select(
+        F.col("cluster").alias("group_id"), F.col("set_id").alias("member"), F.col("n_shingles").alias("weight"), "row.row_key"),
+        "candidate-sets")
+    texts = only_matching(keyed.select("row_key", "text"), "row_key", key_bits(clustered, "row_key"))
+
+    def with_texts(placed: DataFrame) -> DataFrame:
+        rows = placed.join(clustered.select("member", "row_key"), "member")
+        return texts.join(rows, "row_key").select("place", "group_id", "joined", "text")
+
+    links = links_within_groups(clustered.drop("row_key"), with_texts, _similar, BLOCK_TEXTS, BLOCK_SHINGLES)
     groups = connected_components(links, "a", "b").toDF("set_id", "component")
 
     found = sets.join(groups, "set_id", "left").select("set_id", F.coalesce("component", "set_id").alias("component"), "row")
