@@ -69,6 +69,15 @@ def test_other_hours_are_left_alone(spark, scratch_dir):
     assert len(before) == 4 and {hour for hour in before if after[hour] != before[hour]} == {"hour=2024-01-01T02"}
 
 
+def test_files_grow_with_the_hours_not_with_hours_times_tasks(spark, scratch_dir):
+    hours, tasks = 30, 8
+    imps = [(f"i{n}", "u", f"c{n % 7}", "ad", "tv", "x", T0 + n % hours * HOUR, 0.1) for n in range(hours * 40)]
+    batch = incremental.both_events(spark.createDataFrame(imps, schemas.IMPRESSIONS).repartition(tasks), spark.createDataFrame([], schemas.CLICKS))
+    incremental.revising_writer(scratch_dir)(batch, 0)
+    for table in ("kept_impressions", "ctr_by_campaign", "engagement_by_device"):
+        assert hours <= len(list(Path(scratch_dir, table).rglob("*.parquet"))) <= hours + tasks
+
+
 def test_stream_goes_on_after_a_broken_batch(spark, scratch_dir):
     imps, clicks = events(2)
     for k in range(3):
