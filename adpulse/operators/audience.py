@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adpulse.functions import DAY_MS, MINUTE_MS, epoch_ms_to_ntz, floor_ms, utc_day
@@ -15,11 +17,22 @@ from adpulse.operators.metrics import (
     with_ctr,
 )
 
-# Relative standard deviation of the HyperLogLog++ sketches; far inside the
+# Relative standard deviation of the HyperLogLog sketches; far inside the
 # 5 % error the approximate reports promise.
 APPROX_RSD = 0.01
 
 
+def _approx_distinct(name: str, rsd: float) -> Column:
+    """Approximate distinct non-null values from a sketch that starts small and grows with them up to a fixed size.
+
+    Most groups hold few values, so memory follows the input and not the number of groups times the largest sketch.
+    """
+    size = min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))
+    # Sketches skip empty text, which is a value here; its hash is not skipped.
+    hashed = F.when(F.col(name).isNotNull(), F.xxhash64(name))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, F.lit(size))).cast("long")
+
+
 def unique_users_by_campaign(imps: DataFrame) -> DataFrame:
     """Exact daily reach per campaign: users, impressions, frequency, busiest user.
 
@@ -51,11 +64,11 @@ def unique_users_by_campaign(imps: DataFrame) -> DataFrame:
 
 
 def approx_unique_users_by_campaign(imps: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """Approximate daily reach: one fixed-size sketch per (campaign, day)."""
+    """Approximate daily reach: one sketch of bounded size per (campaign, day)."""
     ts = F.col("event_timestamp")
     return (imps.where(ts.isNotNull())
             .groupBy("campaign_id", utc_day(ts).alias("day"))
-            .agg(F.approx_count_distinct("user_id", rsd).cast("long").alias("users")))
+            .agg(_approx_distinct("user_id", rsd).alias("users")))
 
 
 def approx_ctr_by_campaign(imps: DataFrame, clicks: DataFrame, window_ms: int = MINUTE_MS,
@@ -63,7 +76,7 @@ def approx_ctr_by_campaign(imps: DataFrame, clicks: DataFrame, window_ms: int =
     """Per-campaign, per-minute CTR from HyperLogLog sketches.
 
     The join is the exact unbounded attribution; only the per-group distinct
-    counts are approximate, so each group holds a fixed-size sketch instead
+    counts are approximate, so each group holds a sketch of bounded size instead
     of its id sets.
     """
     ts = F.col("event_timestamp")
@@ -71,8 +84,8 @@ def approx_ctr_by_campaign(imps: DataFrame, clicks: DataFrame, window_ms: int =
         "campaign_id", floor_ms(ts, window_ms).alias("_w"), "impression_id")
     joined = i.join(click_pairs(clicks), F.col("impression_id") == F.col("_cimp"), "left")
     counts = joined.groupBy("campaign_id", "_w").agg(
-        F.approx_count_distinct("impression_id", rsd).cast("long").alias("impressions"),
-        F.approx_count_distinct("click_id", rsd).cast("long").alias("clicks"))
+        _approx_distinct("impression_id", rsd).alias("impressions"),
+        _approx_distinct("click_id", rsd).alias("clicks"))
     return with_ctr(counts.select(
         "campaign_id",
         epoch_ms_to_ntz("_w").alias("window_start"),

@@ -47,6 +47,18 @@ def test_approx_reach_within_stated_error(events):
     assert all(_within(a, e) for a, e in zip(m.users_a, m.users))
 
 
+def test_small_groups_keep_small_sketches(spark):
+    """A sketch that grows with its values still tells a few hundred of them apart; empty text is a value."""
+    per_group, groups = 400, 20
+    imps = spark.range(per_group * groups).selectExpr(
+        "concat('c', id % 20) AS campaign_id", "if(id < 20, '', concat('i', id)) AS impression_id", "concat('u', id) AS user_id",
+        "1704067200000L AS event_timestamp")
+    clicks = spark.createDataFrame([("", "i20", "u", 1704067200000)], schemas.CLICKS)
+    found = audience.approx_ctr_by_campaign(imps, clicks).collect()
+    assert [r["impressions"] for r in found] == [per_group] * groups and sum(r["clicks"] for r in found) == 1
+    assert [r["users"] for r in audience.approx_unique_users_by_campaign(imps).collect()] == [per_group] * groups
+
+
 def test_delay_quantiles_rank_error(events):
     got = delays.approx_click_delay_quantiles(*events).toPandas().set_index("campaign_id", drop=False)
     matches = matched_delays(*events, ["campaign_id"]).toPandas()
