@@ -53,8 +53,8 @@ def _parsed(text: Column) -> Column:
     return F.when(F.is_valid_utf8(text), F.when(in_field.isNotNull(), F.try_variant_get(in_array, "$[0]", "variant")))
 
 
-def classify(records: DataFrame, fields: dict[str, str]) -> DataFrame:
-    """Add ``_reason`` (NULL when valid) and the decoded fields to each record."""
+def classify(records: DataFrame, fields: dict[str, str], decode: bool = True) -> DataFrame:
+    """Add ``_reason`` (NULL when valid) and, unless ``decode`` is False, the decoded fields to each record."""
     text = F.col("value").cast("string")
     all_typed = F.lit(True)
     for name, kind in fields.items():
@@ -68,7 +68,7 @@ def classify(records: DataFrame, fields: dict[str, str]) -> DataFrame:
     decoded = [
         F.try_variant_get(F.col("_v"), f"$.{name}", _target_type(kind)).alias(name)
         for name, kind in fields.items()
-    ]
+    ] if decode else []
     # The outcome is produced by a generator (one struct per record). A filter
     # on generated columns cannot be pushed below it, so the JSON is parsed
     # once per record instead of once per reference inside a pushed filter.
@@ -105,7 +105,7 @@ def decode_clicks(records: DataFrame) -> DataFrame:
 
 def quarantine(records: DataFrame, fields: dict[str, str]) -> DataFrame:
     """Records that do not decode, with the first reason each fails."""
-    return quarantined_records(classify(records, fields))
+    return quarantined_records(classify(records, fields, decode=False))
 
 
 def split_records(records: DataFrame, fields: dict[str, str]) -> tuple[DataFrame, DataFrame]:

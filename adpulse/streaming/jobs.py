@@ -29,10 +29,14 @@ STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreP
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB so large join and window state lives on disk
     instead of executor memory; changelog checkpointing makes each commit write
-    only the changes. Call before a query's first run: the checkpoint records
-    the provider."""
+    only the changes. A join keeps one store per partition instead of four, and
+    rows are written without first looking up whether they are new, so progress
+    reports don't give the number of rows in state. Call before a query's first
+    run: the checkpoint records the provider and the join's layout."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "false")
+    spark.conf.set("spark.sql.streaming.join.stateFormatVersion", "3")
 
 
 def start_batches(df: DataFrame, checkpoint: str, batch_fn: BatchFn, name: str | None = None,

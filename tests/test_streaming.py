@@ -260,3 +260,23 @@ def test_scores_of_event_streams_equal_the_batch_scores(spark, scratch_dir):
     assert [row[:6] + row[8:] for row in found] == [row[:6] + row[8:] for row in expected] and len(found) == 3
     assert [row[6:8] for row in found[1:]] == [pytest.approx(row[6:8]) for row in expected[1:]]
     assert [row[8] for row in found] == [False, False, True]
+
+
+def test_join_state_on_disk_is_one_store_for_each_partition(spark, harness):
+    keys = [f"spark.sql.streaming.{key}" for key in (
+        "stateStore.providerClass", "stateStore.rocksdb.changelogCheckpointing.enabled",
+        "stateStore.rocksdb.trackTotalNumberOfRows", "join.stateFormatVersion")]
+    before = {key: spark.conf.get(key, None) for key in keys}
+    jobs.use_rocksdb_state(spark)
+    try:
+        h = harness()
+        h.step([imp("a", 10), imp("b", 11)], [click("c", "a", 12)])
+        h.flush(900)
+        rows = h.flush(901)
+        h.stop()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    assert [(r.impressions, r.clicks) for r in rows] == [(2, 1)]
+    folders = {name for _, names, _ in os.walk(f"{h.root}/checkpoint/state") for name in names}
+    assert folders and not {name for name in folders if name.startswith(("left-", "right-"))}
