@@ -131,6 +131,16 @@ def test_impressions_without_an_id_keep_their_window(harness):
     assert sorted((r.campaign_id, r.impressions, r.clicks) for r in rows) == [("A", 1, 1), ("B", 0, 0)]
 
 
+def test_closed_windows_are_counted_without_copying_rows(spark):
+    rows = [("A", "mobile", "a", None), ("A", "tablet", "a", None), ("A", "mobile", None, "c"), ("A", "tablet", None, "c"),
+            ("A", "mobile", "b", None), ("B", "mobile", None, None)]
+    ids = spark.createDataFrame(rows, "campaign_id string, device_type string, impression_id string, click_id string").selectExpr(
+        "*", "timestamp_ntz'2024-01-01 00:00:00' AS window_start", "timestamp_ntz'2024-01-01 00:01:00' AS window_end")
+    counts = sm.campaign_rows(ids)
+    assert sorted((r.campaign_id, r.impressions, r.clicks) for r in counts.collect()) == [("A", 2, 1), ("B", 0, 0)]
+    assert "Expand" not in counts._jdf.queryExecution().toString()
+
+
 def test_named_result_table_shows_rows_written_later(spark, scratch_dir):
     from adpulse.sources.tables import register_stored_table
     one, other, name = f"{scratch_dir}/one", f"{scratch_dir}/other", f"results_{uuid.uuid4().hex}"
