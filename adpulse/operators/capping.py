frequency_cap_simulation: impressions are shuffled once by moment, and only blocked ones go on

Symptom: frequency_cap_simulation wrote 767 MB of shuffle data for 0.09 GB of events.
Evidence: numbered impressions were shuffled twice, once with cost for the spend and once without it for the clicks (142 and 130 MB). All of them were then shuffled by id to meet their clicks (86 MB), and the replay returned every moment (56 MB), though most are served under every cap.
Fix: both uses of the numbered impressions read the same columns, so Spark shuffles them once. The replay returns only moments in which some cap blocks an impression, and only those impressions meet their clicks.
Effect: at 1 GB of input CPU 1123 -> 1014 s, shuffle 7.65 -> 5.00 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.85 GB, longest task 32 -> 33 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 5040 -> 4635 s, shuffle 47.12 -> 30.91 GB, spill 0.00 -> 0.00 GB, read 5.10 -> 5.10 GB, longest task 31 -> 40 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1185 -> 1030 s, shuffle 7.52 -> 5.16 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.84 GB, longest task 34 -> 32 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -17,14 +17,15 @@ _MOMENT = ["user_id", "campaign_id", "event_timestamp"]
 
 
 def _replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many impressions of each moment every cap serves; moments come sorted by user, campaign and time.
+    """How many impressions every cap serves, for each moment in which some cap blocks one.
 
-    Only the times that still count towards a cap are kept, ten at most for the largest.
+    Moments come sorted by user, campaign and time. Only the times that still count towards a cap are kept, ten at most
+    for the largest.
     """
     pair, recent = None, []
     for batch in batches:
-        served = []
-        for user, campaign, time, shown in zip(*(column.to_pylist() for column in batch.columns)):
+        kept, served = [], []
+        for at, (user, campaign, time, shown) in enumerate(zip(*(column.to_pylist() for column in batch.columns))):
             if (user, campaign) != pair:
                 pair, recent = (user, campaign), [deque() for _ in CAPS]
             now = []
@@ -33,13 +34,16 @@ def _replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     times.popleft()
                 now.append(min(shown, cap - len(times)))
                 times.extend([time] * now[-1])
-            served.append(now)
-        yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(served, pa.list_(pa.int32()))], [*_MOMENT, "_served"])
+            if min(now) < shown:
+                kept.append(at)
+                served.append(now)
+        moments = batch.take(pa.array(kept, pa.int64())).columns[:3]
+        yield pa.RecordBatch.from_arrays([*moments, pa.array(served, pa.list_(pa.int8()))], [*_MOMENT, "_served"])
 
 
 def _per_cap(rows: DataFrame, **counts) -> DataFrame:
     """One row per cap with the given aggregates, each a function of whether that cap blocks a row."""
-    blocked = {cap: F.col("_place") > F.col("_served")[cap - 1] for cap in CAPS}
+    blocked = {cap: F.coalesce(F.col("_place") > F.col("_served")[cap - 1], F.lit(False)) for cap in CAPS}
     return rows.agg(F.array(*[
         F.struct(F.lit(cap).alias("cap"), *[count(blocked[cap]).alias(name) for name, count in counts.items()]) for cap in CAPS
     ]).alias("_caps")).select(F.inline("_caps"))
@@ -60,15 +64,18 @@ def frequency_cap_simulation(imps: DataFrame, clicks: DataFrame) -> DataFrame:
     small row for each moment of a pair, sorted on disk, with ten times in memory. All work on single impressions is
     spread by user, campaign and time.
     """
-    placed = imps.select(*_MOMENT, "impression_id", "cost").dropna(subset=_MOMENT)
+    placed = (imps.select(*_MOMENT, "impression_id", "cost")
+              .where(F.col("user_id").isNotNull() & F.col("campaign_id").isNotNull() & F.col("event_timestamp").isNotNull()))
     # At most ten of one moment can be served under any cap.
     moments = placed.groupBy(*_MOMENT).agg(F.least(F.count(F.lit(1)), F.lit(max(CAPS))).cast("int").alias("_shown"))
     replayed = (moments.repartition("user_id", "campaign_id").sortWithinPartitions(*_MOMENT)
-                .mapInArrow(_replay, "user_id string, campaign_id string, event_timestamp long, _served array<int>"))
-    place = F.row_number().over(Window.partitionBy(*_MOMENT).orderBy("impression_id"))
-    rows = placed.withColumn("_place", place).join(replayed, _MOMENT)
-    shown = _per_cap(rows, served=lambda b: F.count_if(~b), blocked=F.count_if, blocked_spend=_spend)
-    hits = rows.join(click_pairs(clicks), F.col("impression_id") == F.col("_cimp"))
+                .mapInArrow(_replay, "user_id string, campaign_id string, event_timestamp long, _served array<tinyint>"))
+    # Ids differ, so cost decides nothing. But with it both uses of the numbered impressions read the same columns, and Spark
+    # shuffles them once for both.
+    numbered = placed.withColumn("_place", F.row_number().over(Window.partitionBy(*_MOMENT).orderBy("impression_id", "cost")))
+    shown = _per_cap(numbered.join(replayed, _MOMENT, "left"), served=lambda b: F.count_if(~b), blocked=F.count_if, blocked_spend=_spend)
+    # Clicks matter only where some cap blocks, so only those impressions go on to meet them.
+    hits = numbered.join(replayed, _MOMENT).join(click_pairs(clicks), F.col("impression_id") == F.col("_cimp"))
     # A click id can name several impressions: it counts once for each cap that blocks any of them.
     lowest = F.transform("_served", lambda served: F.col("_place") - served)
     by_click = hits.select("click_id", lowest.alias("_over")).groupBy("click_id").agg(

@@ -7,6 +7,7 @@ TEST_DATA_DIR environment variable.
 from __future__ import annotations
 
 import os
+import re
 import sys
 import tempfile
 from pathlib import Path
@@ -71,3 +72,25 @@ def duck():
 @pytest.fixture()
 def scratch_dir():
     return tempfile.mkdtemp(prefix="adpulse-case-")
+
+
+@pytest.fixture()
+def planned_shuffles(spark):
+    """The columns by which each shuffle of a plan deals out its rows; a shuffle that is read twice counts once.
+
+    Plans are made as for tables too large to broadcast.
+    """
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+    def shuffles(make) -> list[str]:
+        before = {key: spark.conf.get(key) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            plan = make()._jdf.queryExecution().executedPlan().toString()
+        finally:
+            for key, value in before.items():
+                spark.conf.set(key, value)
+        return [re.sub(r"#\d+L?", "", keys) for keys in re.findall(r"(?m)^[\W\d]*Exchange hashpartitioning\((.*?), \d+\)", plan)]
+
+    return shuffles

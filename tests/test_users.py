@@ -75,6 +75,22 @@ def test_caps_match_a_plain_replay(spark, events):
     assert sorted(map(tuple, found.collect())) == expected
 
 
+def test_caps_shuffle_impressions_once_by_moment(spark, events, planned_shuffles):
+    imps, clicks, _ = events
+    by = planned_shuffles(lambda: capping.frequency_cap_simulation(
+        dedupe_impressions(spark.createDataFrame(imps, schemas.IMPRESSIONS)), spark.createDataFrame(clicks, schemas.CLICKS)))
+    # To count the impressions of each moment, to number them, and to bring back what the replay says of them.
+    assert by.count("user_id, campaign_id, event_timestamp") == 3
+
+
+def test_caps_count_an_impression_with_several_clicks_once(spark):
+    imps = [(f"i{k}", "u", "c", None, None, None, T0 + k // 2, 1.0) for k in range(4)]
+    clicks = [("k1", "i0", None, None), ("k2", "i1", None, None), ("k3", "i1", None, None), ("k3", "i1", None, None), ("k3", "i2", None, None),
+              ("k4", "i3", None, None), ("k5", "i3", None, None), (None, "i3", None, None), ("k6", "gone", None, None), ("k6", None, None, None)]
+    found = capping.frequency_cap_simulation(spark.createDataFrame(imps, schemas.IMPRESSIONS), spark.createDataFrame(clicks, schemas.CLICKS))
+    assert sorted(map(tuple, found.collect()))[:4] == [(1, 1, 3, 4, 3.0), (2, 2, 2, 3, 2.0), (3, 3, 1, 2, 1.0), (4, 4, 0, 0, 0.0)]
+
+
 def test_caps_without_impressions(spark):
     found = capping.frequency_cap_simulation(spark.createDataFrame([], schemas.IMPRESSIONS), spark.createDataFrame([], schemas.CLICKS))
     assert sorted(map(tuple, found.collect())) == [(cap, 0, 0, 0, 0.0) for cap in range(1, 11)]
