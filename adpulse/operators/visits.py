user_sessions: half-hour intervals are put in order once, and visits are summed up in one pass

Symptom: user_sessions wrote 816 MB of shuffle data for 0.09 GB of events.
Evidence: each user's intervals were counted and put in order twice, once for the visits' times and once for their campaigns and clicks (about 200 MB). Counting two kinds of distinct values copied every row (109 MB), and a last join brought both halves together.
Fix: intervals are put in order once, only to find where visits start. Impressions and clicks join those starts, and one aggregation gives times, impressions, campaigns and clicks.
Effect: at 1 GB of input CPU 1197 -> 781 s, shuffle 8.21 -> 5.97 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.85 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 705 -> 570 MB; at 6 GB of input CPU 5478 -> 3400 s, shuffle 51.44 -> 37.23 GB, spill 0.00 -> 0.00 GB, read 5.10 -> 5.10 GB, longest task 22 -> 26 s, peak JVM execution memory of a task 906 -> 604 MB; with hot keys, at 1 GB of input CPU 1071 -> 731 s, shuffle 7.30 -> 5.47 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.84 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 738 -> 537 MB.

@@ -18,27 +18,28 @@ def user_sessions(imps: DataFrame, clicks: DataFrame, pause_ms: int = PAUSE_MS)
     ``imps`` holds one row per impression id (see ``dedupe_impressions``). A pause of ``pause_ms`` or more ends a visit.
     Impressions without a user or a time are left out.
 
-    Impressions in one aligned interval of ``pause_ms`` always share a visit. So rows are first combined per user and
-    interval, and only intervals are put in order: a user has 48 a day at most, however busy.
+    Impressions in one aligned interval of ``pause_ms`` always share a visit. So only intervals are put in order: a user has
+    48 a day at most, however busy. Impressions and clicks then take the visit of their interval from a join, which Spark can
+    split where one interval is very busy.
     """
     cell = ["user_id", "_cell"]
     placed = (imps.where(F.col("user_id").isNotNull() & has_time("event_timestamp"))
               .select("user_id", floor_ms("event_timestamp", pause_ms).alias("_cell"), "event_timestamp", "impression_id", "campaign_id"))
     in_order = Window.partitionBy("user_id").orderBy("_cell")
-    cells = (placed.groupBy(*cell).agg(F.min("event_timestamp").alias("_first"), F.max("event_timestamp").alias("_last"),
-                                       F.count(F.lit(1)).alias("_n"))
-             .withColumn("_pause", F.col("_first") - F.lag("_last").over(in_order))
-             .withColumn("_opens", F.when(F.col("_pause").isNull() | (F.col("_pause") >= pause_ms), F.col("_first")))
-             .withColumn("_start", F.max("_opens").over(in_order)))
-    hits = placed.join(click_pairs(clicks), F.col("impression_id") == F.col("_cimp"))
-    seen = (placed.select(*cell, "campaign_id").distinct()
-            .unionByName(hits.select(*cell, "click_id").distinct(), allowMissingColumns=True))
-    found = (seen.join(cells.select(*cell, "_start"), cell).groupBy("user_id", "_start")
-             .agg(F.count_distinct("campaign_id").alias("campaigns"), F.count_distinct("click_id").alias("clicks")))
-    spans = cells.groupBy("user_id", "_start").agg(F.max("_last").alias("_end"), F.sum("_n").alias("impressions"))
-    return spans.join(found, ["user_id", "_start"]).select(
-        "user_id", epoch_ms_to_ntz("_start").alias("session_start"), epoch_ms_to_ntz("_end").alias("session_end"),
-        "impressions", "campaigns", "clicks")
+    starts = (placed.groupBy(*cell).agg(F.min("event_timestamp").alias("_first"), F.max("event_timestamp").alias("_last"))
+              .withColumn("_pause", F.col("_first") - F.lag("_last").over(in_order))
+              .withColumn("_opens", F.when(F.col("_pause").isNull() | (F.col("_pause") >= pause_ms), F.col("_first")))
+              .select(*cell, F.max("_opens").over(in_order).alias("_start")))
+    hits = placed.join(click_pairs(clicks), F.col("impression_id") == F.col("_cimp")).select(*cell, "click_id")
+    # A row is an impression, with its time and campaign, or a click. So each campaign and each click of a visit ends as one row,
+    # and counting rows counts them.
+    seen = (placed.select(*cell, "event_timestamp", "campaign_id").unionByName(hits, allowMissingColumns=True).join(starts, cell)
+            .groupBy("user_id", "_start", "campaign_id", "click_id")
+            .agg(F.max("event_timestamp").alias("_last"), F.count("event_timestamp").alias("_n")))
+    return seen.groupBy("user_id", "_start").agg(
+        F.max("_last").alias("_end"), F.sum("_n").alias("impressions"), F.count("campaign_id").alias("campaigns"), F.count("click_id").alias("clicks"),
+    ).select("user_id", epoch_ms_to_ntz("_start").alias("session_start"), epoch_ms_to_ntz("_end").alias("session_end"),
+             "impressions", "campaigns", "clicks")
 
 
 # Reference SQL (DuckDB).

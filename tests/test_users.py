@@ -56,6 +56,29 @@ def test_visits_match_a_plain_walk(spark, events):
     assert sorted(map(tuple, found.selectExpr("user_id", *times, "impressions", "campaigns", "clicks").collect())) == sorted(expected)
 
 
+def test_visits_are_shuffled_by_interval_once_for_each_use(spark, events, planned_shuffles):
+    imps, clicks, _ = events
+    by = planned_shuffles(lambda: visits.user_sessions(
+        dedupe_impressions(spark.createDataFrame(imps, schemas.IMPRESSIONS)), spark.createDataFrame(clicks, schemas.CLICKS)))
+    # Intervals are put in order once. They are found, then joined with what was seen in them.
+    assert by.count("user_id") == 1 and by.count("user_id, _cell") == 3
+    # Campaigns and clicks are made distinct together, and visits are summed up once.
+    assert [keys for keys in by if "_start" in keys] == ["user_id, _start", "user_id, _start, campaign_id, click_id"]
+
+
+def test_visits_with_missing_and_repeated_values(spark):
+    imps = [("i1", "u", None, None, None, None, T0, None), ("i2", "u", "c", None, None, None, T0 + 29 * MINUTE, None),
+            ("i3", "u", "c", None, None, None, T0 + 58 * MINUTE, None), ("i4", "u", None, None, None, None, T0 + 88 * MINUTE, None),
+            ("i5", None, "c", None, None, None, T0, None), ("i6", "u", "c", None, None, None, None, None), ("i7", "", "", None, None, None, T0, None)]
+    clicks = [("k1", "i1", None, None), ("k1", "i3", None, None), ("k1", "i3", None, None), ("k2", "i3", None, None), (None, "i4", None, None),
+              ("k3", "i5", None, None), ("k4", "i6", None, None), ("", "i7", None, None), ("k5", None, None, None)]
+    found = visits.user_sessions(spark.createDataFrame(imps, schemas.IMPRESSIONS), spark.createDataFrame(clicks, schemas.CLICKS))
+    counts = found.selectExpr("user_id", "timestampdiff(MINUTE, session_start, session_end)", "impressions", "campaigns", "clicks")
+    assert sorted(map(tuple, counts.collect())) == [("", 0, 1, 1, 1), ("u", 0, 1, 0, 0), ("u", 58, 3, 1, 2)]
+    none = visits.user_sessions(spark.createDataFrame([], schemas.IMPRESSIONS), spark.createDataFrame(clicks, schemas.CLICKS))
+    assert none.count() == 0
+
+
 def test_caps_match_a_plain_replay(spark, events):
     imps, clicks, named = events
     placed = sorted((when, impression_id, user, campaign, cost) for impression_id, user, campaign, *_, when, cost in imps
