campaign_audience_overlap: users are gathered once, and pairs stay in place to learn the campaigns' sizes

Symptom: campaign_audience_overlap wrote 239 MB of shuffle data for 0.07 GB of impressions.
Evidence: impressions were read and made distinct twice (35 MB each), once for the pairs and once for the campaigns' own numbers of users. All pairs then moved twice more (29 and 22 MB) to join one small row for each campaign, whose size Spark overrated.
Fix: each user's campaigns are gathered in one step, and the campaigns' numbers are summed up from the same groups. That table is rebalanced, so Spark knows its true size and broadcasts it only while it is below the session's limit.
Effect: at 1 GB of input CPU 507 -> 387 s, shuffle 1.36 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.11 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 340 -> 340 MB; at 6 GB of input CPU 1978 -> 1432 s, shuffle 6.66 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 0.64 GB, longest task 63 -> 63 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 454 -> 318 s, shuffle 1.06 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.10 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 306 -> 306 MB.

@@ -49,11 +49,13 @@ def campaign_audience_overlap(imps: DataFrame) -> DataFrame:
     Users who saw the same campaigns are counted first and then enter as one, so pairs are formed once for each distinct
     choice of campaigns. How often a user saw them, or how many users did, adds no pairs.
     """
-    members = imps.select("user_id", "campaign_id").dropna().distinct()
-    audiences = (members.groupBy("user_id").agg(F.sort_array(F.collect_list("campaign_id")).alias("campaigns"))
+    audiences = (imps.select("user_id", "campaign_id").dropna()
+                 .groupBy("user_id").agg(F.sort_array(F.collect_set("campaign_id")).alias("campaigns"))
                  .groupBy("campaigns").agg(F.count(F.lit(1)).alias("users")))
-    reach = members.groupBy("campaign_id").agg(F.count(F.lit(1)).alias("users"))
-    firsts = audiences.where(F.size("campaigns") > 1).select("users", "campaigns", F.posexplode("campaigns").alias("_at", "campaign_a"))
+    firsts = audiences.select("users", "campaigns", F.posexplode("campaigns").alias("_at", "campaign_a"))
+    # Rebalancing tells Spark the true size of this table, one row for each campaign. While it is small enough to broadcast, the
+    # pairs need not move to meet it.
+    reach = firsts.groupBy("campaign_a").agg(F.sum("users").alias("users")).hint("rebalance")
     pairs = firsts.select("users", "campaign_a", F.explode(F.slice("campaigns", F.col("_at") + 2, F.size("campaigns"))).alias("campaign_b"))
     shared = pairs.groupBy("campaign_a", "campaign_b").agg(F.sum("users").alias("shared_users"))
     return (shared.join(reach.toDF("campaign_a", "users_a"), "campaign_a").join(reach.toDF("campaign_b", "users_b"), "campaign_b")

@@ -56,3 +56,19 @@ def test_overlap_matches_a_plain_count(spark):
                 for a, b in combinations(sorted(reach), 2) if reach[a] & reach[b]]
     found = exposure.campaign_audience_overlap(spark.createDataFrame(imps, schemas.IMPRESSIONS).repartition(5))
     assert sorted(map(tuple, found.collect())) == expected
+
+
+def test_overlap_gathers_users_once(spark, planned_shuffles):
+    imps, _ = made_up_events()
+    by = planned_shuffles(lambda: exposure.campaign_audience_overlap(spark.createDataFrame(imps, schemas.IMPRESSIONS)))
+    # Impressions are gathered by user, and users by their campaigns, for the pairs and for the campaigns' own numbers alike.
+    assert by.count("user_id") == 1 and by.count("campaigns") == 1 and "user_id, campaign_id" not in by
+
+
+def test_overlap_without_pairs(spark):
+    lone = [("i1", "u1", "a"), ("i1", "u1", "a"), ("i2", "u2", "b"), ("i3", None, "a"), ("i4", "u2", None), (None, None, None)]
+    table = spark.createDataFrame([(*row, None, None, None, None, None) for row in lone], schemas.IMPRESSIONS)
+    assert exposure.campaign_audience_overlap(table).count() == 0
+    assert exposure.campaign_audience_overlap(table.limit(0)).count() == 0
+    odd = spark.createDataFrame([(None, "", c, None, None, None, None, None) for c in ("", " a", "a", "a")], schemas.IMPRESSIONS)
+    assert sorted(map(tuple, exposure.campaign_audience_overlap(odd).collect())) == [("", " a", 1, 1, 1), ("", "a", 1, 1, 1), (" a", "a", 1, 1, 1)]
